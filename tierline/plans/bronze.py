@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tierline.functions import json_values as J
 from tierline.plans.raw import snapshot_of
 from tierline.plans.wordpress import BRONZE_SCHEMAS, KEEPS_EXTRA_FIELDS
+from tierline.session import materialize
 from tierline.sources.tables import read_table
 
 
@@ -101,7 +102,8 @@ def raw_to_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 def _bronze_query(dataset: str):
     def query(spark: SparkSession, root: str) -> DataFrame:
-        return bronze_from_snapshot(snapshot_of(read_table(spark, root, "api_responses")), dataset)
+        snapshot = materialize(snapshot_of(read_table(spark, root, "api_responses")))
+        return bronze_from_snapshot(snapshot, dataset)
     query.__name__ = f"bronze_{dataset}_from_payload"
     query.__doc__ = f"Bronze {dataset} table typed from the latest raw {dataset} payload."
     return query
