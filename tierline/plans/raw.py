@@ -16,6 +16,8 @@ from tierline.functions.messages import failure_body, failure_subject, job_name
 from tierline.functions.naming import dataset_from_url, is_blank
 from tierline.functions.text import split_list
 from tierline.plans.wordpress import SOURCE
+from tierline.session import materialize
+from tierline.sources.http import fetch_json, urllib_get
 from tierline.sources.tables import read_table
 
 RAW_JOB = job_name(SOURCE, "raw")
@@ -169,3 +171,16 @@ def payload_field_inventory(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("records"),
                  F.count_distinct("response_id").cast("bigint").alias("responses"),
                  F.array_sort(F.collect_set("kind")).alias("kinds")))
+
+
+def endpoint_fetch_live(spark: SparkSession, root: str, timeout: float = 30.0,
+                        transport=urllib_get) -> DataFrame:
+    """Fetch every configured endpoint over HTTP (30 s timeout, only 200 accepted).
+
+    Endpoints are spread over the cluster's default parallelism; the
+    responses are checkpointed once so later use does not repeat the calls.
+    """
+    endpoints = explode_endpoint_lists(read_table(spark, root, "endpoint_lists"))
+    fetched = fetch_json(endpoints, timeout=timeout, transport=transport,
+                         partitions=spark.sparkContext.defaultParallelism)
+    return materialize(fetched.withColumn("fetched_at", F.localtimestamp()))

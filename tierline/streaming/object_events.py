@@ -1,8 +1,10 @@
 """Validate object-created events continuously, one verdict per event.
 
-The stream keeps the ids of events already judged in its state store
-(RocksDB-backed when configured), so a redelivery, in the same micro-batch or
-days later, adds no second verdict.  No watermark bounds that state on
+The first delivery of an event decides its verdict; later deliveries of the
+same ``event_id`` (redeliveries, in the same micro-batch or days later) add
+nothing.  The stream keeps one "seen" flag per event id in its state store;
+within a micro-batch the earliest ``ingested_at`` wins, so the result equals
+the batch validation of the whole table.  No watermark bounds the state on
 purpose: redelivery has no known horizon and no event may be dropped for
 lateness.  Verdicts go to a Parquet sink whose commit log, together with the
 checkpoint, makes restarts neither repeat nor lose verdicts.
@@ -10,19 +12,38 @@ checkpoint, makes restarts neither repeat nor lose verdicts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tierline.operators.validation import KeyRules
 from tierline.plans.objects import created_events, validate_events
 from tierline.session import new_work_dir
-from tierline.sources.tables import table_path
+
+FIRST_DELIVERY_SCHEMA = "event_id string, key string"
+SEEN_STATE_SCHEMA = "seen boolean"
+
+
+def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the earliest delivery of an event the stream has not judged yet."""
+    if state.exists:
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    first = rows.sort_values("ingested_at", kind="stable").iloc[:1]
+    state.update((True,))
+    yield first[["event_id", "key"]]
 
 
 def verdict_stream(events: DataFrame, rules: KeyRules = KeyRules()) -> DataFrame:
     """Streaming verdicts: created events, first delivery per event_id, three checks."""
-    created = created_events(events).dropDuplicates(["event_id"])
-    return validate_events(created, rules)
+    firsts = (created_events(events).groupBy("event_id")
+              .applyInPandasWithState(_first_delivery, FIRST_DELIVERY_SCHEMA, SEEN_STATE_SCHEMA,
+                                      "append", GroupStateTimeout.NoTimeout))
+    return validate_events(firsts, rules)
 
 
 def start_validation(spark: SparkSession, source: str, sink: str, checkpoint: str,
