@@ -22,8 +22,9 @@ from tierline.plans.catalog import register
 from tierline.plans.gold import gold_from_silver, gold_post_statistics
 from tierline.plans.raw import classify_fetches, snapshot_of
 from tierline.plans.silver import SILVER_DATASETS, clean_dataset, silver_outcome
-from tierline.plans.wordpress import (DEFAULT_AS_OF, GOLD_PARTITION_KEYS, GOLD_TABLE, SOURCE,
-                                      silver_posts_ruleset, silver_statistics_pages_ruleset)
+from tierline.plans.wordpress import (BRONZE_SCHEMAS, DEFAULT_AS_OF, GOLD_PARTITION_KEYS, GOLD_TABLE,
+                                      SILVER_RECIPES, SOURCE, silver_posts_ruleset,
+                                      silver_statistics_pages_ruleset)
 from tierline.session import materialize, new_work_dir
 from tierline.sources.sinks import read_raw_payloads, write_raw_payloads, write_table
 from tierline.sources.tables import read_table
@@ -71,6 +72,24 @@ def silver_layer_outcomes(spark: SparkSession, bronze_tables: dict[str, DataFram
     return _outcome(_union(parts), "silver", F.col("dataset"), F.col("dataset"))
 
 
+def planned_silver_outcomes(bronze_report: DataFrame) -> DataFrame:
+    """Lenient silver outcome of each ok bronze dataset, from the bronze report alone.
+
+    Bronze tables typed from payloads always carry their declared columns, so
+    whether cleaning can run depends only on the name (a recipe exists and
+    its dropped columns are declared) and the row count.  One narrow
+    projection of the bronze report; no per-dataset job.
+    """
+    runnable = [name for name in SILVER_DATASETS
+                if set(SILVER_RECIPES[name].drop) <= {c for c, _ in BRONZE_SCHEMAS[name]}]
+    mapped = F.col("dataset").isin(*SILVER_DATASETS)
+    reason = (F.when(~mapped, F.lit("unmapped"))
+              .when(~F.col("dataset").isin(*runnable), F.lit("missing_column"))
+              .when(F.col("rows") == 0, F.lit("empty")))
+    return (bronze_report.where("ok").withColumn("reason", reason)
+            .withColumn("ok", F.col("reason").isNull()))
+
+
 def ok_datasets(outcomes: DataFrame) -> list[str]:
     """Names of the datasets a layer accepted (one small row per dataset)."""
     return sorted(r["dataset"] for r in outcomes.where("ok").select("dataset").collect())
@@ -78,11 +97,10 @@ def ok_datasets(outcomes: DataFrame) -> list[str]:
 
 def refresh_outcomes_of(spark: SparkSession, responses: DataFrame) -> DataFrame:
     """Outcome rows of all three layers, computed without storing any layer."""
-    snapshot = materialize(snapshot_of(responses))
-    bronze = bronze_layer_outcomes(snapshot)
-    bronze_tables = {name: bronze_from_snapshot(snapshot, name) for name in ok_datasets(bronze)}
-    return _union([raw_outcomes(responses), bronze,
-                   silver_layer_outcomes(spark, bronze_tables)]).select(*OUTCOME_COLUMNS)
+    report = materialize(bronze_outcomes(snapshot_of(responses)))
+    bronze = _outcome(report, "bronze", F.col("dataset"), F.col("dataset"))
+    silver = _outcome(planned_silver_outcomes(report), "silver", F.col("dataset"), F.col("dataset"))
+    return _union([raw_outcomes(responses), bronze, silver]).select(*OUTCOME_COLUMNS)
 
 
 def refresh_outcomes(spark: SparkSession, root: str) -> DataFrame:
