@@ -22,9 +22,7 @@ def data_root() -> str:
 def spark():
     session = build_session("local[*]", "tierline-tests", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tierline-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tierline-tests-"))
     yield session
     session.stop()
 

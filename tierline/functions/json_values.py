@@ -47,10 +47,35 @@ def kind(value: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
-def is_whole_number(value: Column) -> Column:
+def text_kind(text: Column) -> Column:
+    """JSON kind of valid JSON text, read from its first non-blank character.
+
+    Constant time whatever the document size; only meaningful where the text
+    parses (check with ``parse``).
+    """
+    first = F.regexp_extract(text, r"^[ \t\r\n]*(\S)", 1)
+    return (F.when(first == "[", F.lit("array")).when(first == "{", F.lit("object"))
+            .when(first == '"', F.lit("string")).when(first == "n", F.lit("null"))
+            .when(first.isin("t", "f"), F.lit("boolean")).otherwise(F.lit("number")))
+
+
+def text_is_falsy(text: Column, value: Column, k: Column) -> Column:
+    """Falsiness of valid JSON text with parsed ``value`` and text kind ``k``.
+
+    Empty arrays and objects are recognised on the text, so a large document
+    is not walked.
+    """
+    return (F.when(value.isNull(), F.lit(None).cast("boolean"))
+            .when(k == "array", text.rlike(r"^\s*\[\s*\]\s*$"))
+            .when(k == "object", text.rlike(r"^\s*\{\s*\}\s*$"))
+            .otherwise(is_falsy(value, k)))
+
+
+def is_whole_number(value: Column, k: Column | None = None) -> Column:
     """True for a JSON number with no fractional part that fits in a bigint."""
+    k = kind(value) if k is None else k
     as_double = F.try_variant_get(value, "$", "double")
-    return ((kind(value) == "number") & (as_double == F.floor(as_double))
+    return ((k == "number") & (as_double == F.floor(as_double))
             & F.try_variant_get(value, "$", "bigint").isNotNull())
 
 
@@ -64,9 +89,9 @@ def as_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
-def is_falsy(value: Column) -> Column:
+def is_falsy(value: Column, k: Column | None = None) -> Column:
     """True for [], {}, null, false, 0 and "" (JSON values that carry nothing)."""
-    k = kind(value)
+    k = kind(value) if k is None else k
     return (F.when(value.isNull(), F.lit(None).cast("boolean"))
             .when(k == "null", F.lit(True))
             .when(k == "boolean", ~F.try_variant_get(value, "$", "boolean"))
@@ -76,37 +101,57 @@ def is_falsy(value: Column) -> Column:
             .otherwise(F.schema_of_variant(value) == "OBJECT<>"))
 
 
-def to_bigint(value: Column) -> Column:
+def to_bigint(value: Column, k: Column | None = None) -> Column:
     """Whole JSON numbers and signed digit strings as bigint; anything else NULL."""
-    k = kind(value)
+    k = kind(value) if k is None else k
     text = F.try_variant_get(value, "$", "string")
-    return (F.when(is_whole_number(value), F.try_variant_get(value, "$", "bigint"))
+    return (F.when(is_whole_number(value, k), F.try_variant_get(value, "$", "bigint"))
             .when((k == "string") & text.rlike(SIGNED_DIGITS), text.try_cast("bigint")))
 
 
-def to_text(value: Column) -> Column:
+def to_text(value: Column, k: Column | None = None) -> Column:
     """JSON strings unchanged; other non-null values as their JSON text."""
-    k = kind(value)
+    k = kind(value) if k is None else k
     return (F.when(k == "string", F.try_variant_get(value, "$", "string"))
             .when(k != "null", F.to_json(value)))
 
 
-def to_boolean(value: Column) -> Column:
+def to_boolean(value: Column, k: Column | None = None) -> Column:
     """A JSON boolean as boolean; every other value NULL."""
-    return F.when(kind(value) == "boolean", F.try_variant_get(value, "$", "boolean"))
+    k = kind(value) if k is None else k
+    return F.when(k == "boolean", F.try_variant_get(value, "$", "boolean"))
 
 
-def to_double(value: Column) -> Column:
+def to_double(value: Column, k: Column | None = None) -> Column:
     """A JSON number as double; every other value NULL."""
-    return F.when(kind(value) == "number", F.try_variant_get(value, "$", "double"))
+    k = kind(value) if k is None else k
+    return F.when(k == "number", F.try_variant_get(value, "$", "double"))
 
 
-def typed_value(value: Column, type_name: str) -> Column:
+def typed_value(value: Column, type_name: str, k: Column | None = None) -> Column:
     """Convert a VARIANT member to the given column type by the rules above."""
     if type_name == "bigint":
-        return to_bigint(value)
+        return to_bigint(value, k)
     if type_name == "double":
-        return to_double(value)
+        return to_double(value, k)
     if type_name == "boolean":
-        return to_boolean(value)
-    return to_text(value)
+        return to_boolean(value, k)
+    return to_text(value, k)
+
+
+def with_members(df, source: str, members: dict[str, tuple[str, ...]], prefix: str = "_j"):
+    """Add each named member of the VARIANT column ``source`` and its kind as columns.
+
+    ``members`` maps an output stem to a member path (a tuple of names).  The
+    result has ``<prefix>_<stem>`` (VARIANT) and ``<prefix>_<stem>_kind``,
+    each evaluated once per row (see ``tierline.operators.projection``).
+    """
+    from tierline.operators.projection import with_columns_once
+    extracted = {}
+    for stem, path in members.items():
+        value = F.col(source)
+        for name in path:
+            value = field(value, name)
+        extracted[f"{prefix}_{stem}"] = value
+    df = with_columns_once(df, extracted)
+    return with_columns_once(df, {f"{name}_kind": kind(F.col(name)) for name in extracted})

@@ -9,31 +9,36 @@ step is that small field/kind summary, needed to fix the table's schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions import json_values as J
+from tierline.operators.projection import with_columns_once
 from tierline.plans.raw import snapshot_of
 from tierline.plans.wordpress import BRONZE_SCHEMAS, KEEPS_EXTRA_FIELDS
 from tierline.session import materialize
 from tierline.sources.tables import read_table
 
 
-def _elements(payload_col: str = "payload"):
-    return J.as_array(J.parse(F.col(payload_col)))
+def with_elements(snapshot: DataFrame) -> DataFrame:
+    """Add ``_elements``: the payload's array elements (NULL when not an array).
+
+    Parsed once into its own column; later projections reference it.
+    """
+    return with_columns_once(snapshot, {"_elements": J.as_array(J.parse(F.col("payload")))})
 
 
-def payload_is_table(payload_col: str = "payload"):
-    """True when the payload is a non-empty JSON array whose elements are all objects."""
-    arr = _elements(payload_col)
+def elements_are_table() -> Column:
+    """True when ``_elements`` is non-empty and every element is an object."""
+    arr = F.col("_elements")
     return (F.coalesce(F.array_size(arr) > 0, F.lit(False))
             & F.coalesce(F.forall(arr, lambda e: J.kind(e) == "object"), F.lit(False)))
 
 
 def snapshot_records(snapshot: DataFrame, dataset: str) -> DataFrame:
     """Elements of one dataset's snapshot payload, one row each (repeats kept)."""
-    return (snapshot.where(F.col("dataset") == dataset).where(payload_is_table())
-            .select(F.explode(_elements()).alias("element")))
+    rows = with_elements(snapshot.where(F.col("dataset") == dataset))
+    return rows.where(elements_are_table()).select(F.explode("_elements").alias("element"))
 
 
 def field_types(records: DataFrame) -> dict[str, str]:
@@ -68,9 +73,9 @@ def typed_records(records: DataFrame, declared: list[tuple[str, str]] | None,
         known = {name for name, _ in columns}
         extra = field_types(records)
         columns += [(name, extra[name]) for name in sorted(extra) if name not in known]
-    element = F.col("element")
-    return records.select(*[J.typed_value(J.field(element, name), t).cast(t).alias(name)
-                            for name, t in columns])
+    members = J.with_members(records, "element", {str(i): (name,) for i, (name, _) in enumerate(columns)})
+    return members.select(*[J.typed_value(F.col(f"_j_{i}"), t, F.col(f"_j_{i}_kind")).cast(t).alias(name)
+                            for i, (name, t) in enumerate(columns)])
 
 
 def bronze_from_snapshot(snapshot: DataFrame, dataset: str) -> DataFrame:
@@ -82,12 +87,12 @@ def bronze_from_snapshot(snapshot: DataFrame, dataset: str) -> DataFrame:
 
 def bronze_outcomes(snapshot: DataFrame) -> DataFrame:
     """One outcome per snapshot dataset: element and field counts, ok and reason."""
-    arr = _elements()
+    arr = F.col("_elements")
     is_table = F.coalesce(F.forall(arr, lambda e: J.kind(e) == "object"), F.lit(False))
     reason = (F.when(arr.isNull() | ~is_table, F.lit("not_array"))
               .when(F.array_size(arr) == 0, F.lit("empty")))
     keys = F.array_distinct(F.flatten(F.transform(arr, lambda e: F.map_keys(J.as_object(e)))))
-    return (snapshot.withColumn("reason", reason)
+    return (with_elements(snapshot).withColumn("reason", reason)
             .select("dataset",
                     F.when(F.col("reason").isNull(), F.array_size(arr)).cast("bigint").alias("rows"),
                     F.when(F.col("reason").isNull(), F.size(keys)).cast("int").alias("columns"),

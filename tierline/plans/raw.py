@@ -15,6 +15,7 @@ from tierline.functions import json_values as J
 from tierline.functions.messages import failure_body, failure_subject, job_name
 from tierline.functions.naming import dataset_from_url, is_blank
 from tierline.functions.text import split_list
+from tierline.operators.projection import spread, with_columns_once
 from tierline.plans.wordpress import SOURCE
 from tierline.session import materialize
 from tierline.sources.http import fetch_json, urllib_get
@@ -23,12 +24,21 @@ from tierline.sources.tables import read_table
 RAW_JOB = job_name(SOURCE, "raw")
 
 
-def fetch_reason(dataset: Column, status: Column, parsed: Column) -> Column:
-    """First failing check of a fetch, or NULL when it is accepted."""
-    return (F.when(is_blank(F.coalesce(dataset, F.lit(""))), F.lit("no_name"))
-            .when(F.coalesce(status != 200, F.lit(True)), F.lit("http_status"))
-            .when(parsed.isNull(), F.lit("bad_json"))
-            .when(J.is_falsy(parsed), F.lit("empty_payload")))
+def with_fetch_reason(responses: DataFrame) -> DataFrame:
+    """Add dataset and the first failing check of each fetch (NULL when accepted).
+
+    The payload is parsed once into a column (validity) and its top-level
+    kind is read from the text's first character, so a large document is
+    walked by the parser only.
+    """
+    staged = with_columns_once(spread(responses).withColumn("dataset", dataset_from_url(F.col("url"))),
+                               {"_v": J.parse(F.col("payload")),
+                                "_k": J.text_kind(F.col("payload"))})
+    reason = (F.when(is_blank(F.coalesce(F.col("dataset"), F.lit(""))), F.lit("no_name"))
+              .when(F.coalesce(F.col("status_code") != 200, F.lit(True)), F.lit("http_status"))
+              .when(F.col("_v").isNull(), F.lit("bad_json"))
+              .when(J.text_is_falsy(F.col("payload"), F.col("_v"), F.col("_k")), F.lit("empty_payload")))
+    return with_columns_once(staged, {"reason": reason}).drop("_v", "_k")
 
 
 def classify_fetches(responses: DataFrame) -> DataFrame:
@@ -37,19 +47,14 @@ def classify_fetches(responses: DataFrame) -> DataFrame:
     A narrow projection: the payload is parsed where it is scanned and not
     carried further.
     """
-    dataset = dataset_from_url(F.col("url"))
-    reason = fetch_reason(F.col("dataset"), F.col("status_code"), J.parse(F.col("payload")))
-    return (responses.withColumn("dataset", dataset)
-            .withColumn("reason", reason)
+    return (with_fetch_reason(responses)
             .select("response_id", "run_id", "position", "url", "requested_at", "dataset",
                     F.col("reason").isNull().alias("ok"), "reason"))
 
 
 def accepted_fetches(responses: DataFrame) -> DataFrame:
     """The accepted fetches with their dataset name, payload included (one scan)."""
-    named = responses.withColumn("dataset", dataset_from_url(F.col("url")))
-    reason = fetch_reason(F.col("dataset"), F.col("status_code"), J.parse(F.col("payload")))
-    return named.where(reason.isNull())
+    return with_fetch_reason(responses).where(F.col("reason").isNull()).drop("reason")
 
 
 def raw_ingest(spark: SparkSession, root: str) -> DataFrame:
