@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import canonical
 from tierline.plans.objects import object_key_validation
 from tierline.plans.vehicles import apply_to_store, distinct_lookups, failures, parse_lookups
-from tierline.streaming.object_events import start_validation
+from tierline.streaming.object_events import read_verdicts, start_validation
 from tierline.streaming.vehicle_store import current_store, read_failures, start_store_stream
 
 
@@ -43,11 +43,11 @@ def test_validation_stream_restarts_and_equals_batch(spark, odd, scratch):
 
     stage_files(spark, written, source, upto=2)
     start_validation(spark, source, sink, checkpoint, max_files_per_trigger=1).awaitTermination()
-    first = spark.read.parquet(sink).count()
+    first = read_verdicts(spark, sink).count()
 
     stage_files(spark, written, source, upto=4, already=2)
     start_validation(spark, source, sink, checkpoint, max_files_per_trigger=1).awaitTermination()
-    streamed = spark.read.parquet(sink)
+    streamed = read_verdicts(spark, sink)
 
     batch = object_key_validation(spark, odd)
     assert 0 < first < streamed.count()
@@ -55,7 +55,7 @@ def test_validation_stream_restarts_and_equals_batch(spark, odd, scratch):
     assert canonical(streamed.select(*batch.columns).collect()) == canonical(batch.collect())
 
     start_validation(spark, source, sink, checkpoint, max_files_per_trigger=1).awaitTermination()
-    assert spark.read.parquet(sink).count() == streamed.count()
+    assert read_verdicts(spark, sink).count() == streamed.count()
 
 
 def test_store_stream_out_of_order_with_replays(spark, odd, scratch):

@@ -47,14 +47,21 @@ def read_failures(spark: SparkSession, failures_path: str) -> DataFrame:
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str,
                 failures_path: str) -> None:
-    """Apply one micro-batch to the store and record its failures."""
-    parsed = parse_lookups(batch)
-    updates = apply_to_store(parsed)
-    previous = current_store(spark, store, before=batch_id)
-    merged = upsert_latest(previous, updates, ["registration"], ["requested_at", "lookup_id"])
-    write_table(merged, f"{store}/{_version_name(batch_id)}")
-    failed = failures(parse_lookups(distinct_lookups(batch)))
-    write_table(failed, f"{failures_path}/batch={batch_id}")
+    """Apply one micro-batch to the store and record its failures.
+
+    The parsed batch feeds both outputs, so it is cached for the two writes
+    and released afterwards.
+    """
+    parsed = parse_lookups(batch).persist()
+    try:
+        updates = apply_to_store(parsed)
+        previous = current_store(spark, store, before=batch_id)
+        merged = upsert_latest(previous, updates, ["registration"], ["requested_at", "lookup_id"])
+        write_table(merged, f"{store}/{_version_name(batch_id)}")
+        failed = distinct_lookups(failures(parsed))
+        write_table(failed, f"{failures_path}/batch={batch_id}")
+    finally:
+        parsed.unpersist()
 
 
 def start_store_stream(spark: SparkSession, source: str, store: str, failures_path: str,
