@@ -41,48 +41,68 @@ def snapshot_records(snapshot: DataFrame, dataset: str) -> DataFrame:
     return rows.where(elements_are_table()).select(F.explode("_elements").alias("element"))
 
 
+def _column_type(kinds: set[str], whole: bool) -> str:
+    """Whole numbers give bigint, other numbers double, booleans boolean, else string."""
+    kinds = kinds - {"null"}
+    if kinds == {"number"}:
+        return "bigint" if whole else "double"
+    if kinds == {"boolean"}:
+        return "boolean"
+    return "string"
+
+
+def _kind_summary(records: DataFrame, keys: list[str]) -> DataFrame:
+    members = records.select(*keys, F.explode(J.as_object(F.col("element"))).alias("field", "value"))
+    members = with_columns_once(members, {"_kind": J.kind(F.col("value"))})
+    return (members.groupBy(*keys, "field")
+            .agg(F.collect_set("_kind").alias("kinds"),
+                 F.bool_and((F.col("_kind") != "number")
+                            | J.is_whole_number(F.col("value"), F.col("_kind"))).alias("whole")))
+
+
 def field_types(records: DataFrame) -> dict[str, str]:
     """Column type per field, from the JSON kinds seen across elements.
 
-    Whole numbers give bigint, other numbers double, booleans boolean and
-    anything else (mixed kinds, strings, nested values, only nulls) string.
+    The summary has one row per distinct field name (bounded by the schema
+    width, not the data size); it is the only thing brought to the driver.
     """
-    members = records.select(F.explode(J.as_object(F.col("element"))).alias("field", "value"))
-    summary = (members.groupBy("field")
-               .agg(F.collect_set(J.kind(F.col("value"))).alias("kinds"),
-                    F.bool_and((J.kind(F.col("value")) != "number")
-                               | J.is_whole_number(F.col("value"))).alias("whole"))
-               .collect())
-    types = {}
-    for row in summary:
-        kinds = set(row["kinds"]) - {"null"}
-        if kinds == {"number"}:
-            types[row["field"]] = "bigint" if row["whole"] else "double"
-        elif kinds == {"boolean"}:
-            types[row["field"]] = "boolean"
-        else:
-            types[row["field"]] = "string"
+    return {r["field"]: _column_type(set(r["kinds"]), r["whole"])
+            for r in _kind_summary(records, []).collect()}
+
+
+def field_types_by_dataset(snapshot: DataFrame) -> dict[str, dict[str, str]]:
+    """``field_types`` of every dataset of a snapshot, in one job."""
+    rows = with_elements(snapshot).where(elements_are_table())
+    records = rows.select("dataset", F.explode("_elements").alias("element"))
+    types: dict[str, dict[str, str]] = {}
+    for r in _kind_summary(records, ["dataset"]).collect():
+        types.setdefault(r["dataset"], {})[r["field"]] = _column_type(set(r["kinds"]), r["whole"])
     return types
 
 
 def typed_records(records: DataFrame, declared: list[tuple[str, str]] | None,
-                  keep_extra: bool) -> DataFrame:
-    """Project elements onto typed columns: declared first, then extras by name."""
+                  keep_extra: bool, extra: dict[str, str] | None = None) -> DataFrame:
+    """Project elements onto typed columns: declared first, then extras by name.
+
+    ``extra`` (field -> type) may be passed when already known; otherwise it
+    is computed from the records.
+    """
     columns = list(declared or [])
     if keep_extra or declared is None:
         known = {name for name, _ in columns}
-        extra = field_types(records)
+        extra = field_types(records) if extra is None else extra
         columns += [(name, extra[name]) for name in sorted(extra) if name not in known]
     members = J.with_members(records, "element", {str(i): (name,) for i, (name, _) in enumerate(columns)})
     return members.select(*[J.typed_value(F.col(f"_j_{i}"), t, F.col(f"_j_{i}_kind")).cast(t).alias(name)
                             for i, (name, t) in enumerate(columns)])
 
 
-def bronze_from_snapshot(snapshot: DataFrame, dataset: str) -> DataFrame:
+def bronze_from_snapshot(snapshot: DataFrame, dataset: str,
+                         extra: dict[str, str] | None = None) -> DataFrame:
     """Bronze table of one dataset, by its declared schema when it has one."""
     declared = BRONZE_SCHEMAS.get(dataset)
     keep_extra = declared is None or dataset in KEEPS_EXTRA_FIELDS
-    return typed_records(snapshot_records(snapshot, dataset), declared, keep_extra)
+    return typed_records(snapshot_records(snapshot, dataset), declared, keep_extra, extra)
 
 
 def bronze_outcomes(snapshot: DataFrame) -> DataFrame:

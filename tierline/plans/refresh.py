@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators import quality as Q
-from tierline.plans.bronze import bronze_from_snapshot, bronze_outcomes
+from tierline.plans.bronze import bronze_from_snapshot, bronze_outcomes, field_types_by_dataset
 from tierline.plans.catalog import register
 from tierline.plans.gold import gold_from_silver, gold_post_statistics
 from tierline.plans.raw import classify_fetches, snapshot_of
-from tierline.plans.silver import SILVER_DATASETS, clean_dataset, silver_outcome
+from tierline.plans.silver import SILVER_DATASETS, clean_dataset
 from tierline.plans.wordpress import (BRONZE_SCHEMAS, DEFAULT_AS_OF, GOLD_PARTITION_KEYS, GOLD_TABLE,
                                       SILVER_RECIPES, SOURCE, silver_posts_ruleset,
                                       silver_statistics_pages_ruleset)
@@ -63,15 +63,6 @@ def bronze_layer_outcomes(snapshot: DataFrame) -> DataFrame:
     return _outcome(bronze_outcomes(snapshot), "bronze", F.col("dataset"), F.col("dataset"))
 
 
-def silver_layer_outcomes(spark: SparkSession, bronze_tables: dict[str, DataFrame]) -> DataFrame:
-    """Lenient silver outcome of each ok bronze dataset; unknown names are 'unmapped'."""
-    parts = [silver_outcome(name, df, strict=False) for name, df in sorted(bronze_tables.items())]
-    if not parts:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in OUTCOME_COLUMNS[:4])
-                                     + ", ok boolean, reason string")
-    return _outcome(_union(parts), "silver", F.col("dataset"), F.col("dataset"))
-
-
 def planned_silver_outcomes(bronze_report: DataFrame) -> DataFrame:
     """Lenient silver outcome of each ok bronze dataset, from the bronze report alone.
 
@@ -140,18 +131,20 @@ def run_full_refresh(spark: SparkSession, responses: DataFrame, lake: str,
 
         stage = "bronze"
         raw_layer = read_raw_payloads(spark, f"{lake}/raw")
-        bronze_report = bronze_layer_outcomes(raw_layer)
-        write_table(bronze_report, f"{lake}/reports/bronze_outcomes")
+        write_table(bronze_outcomes(raw_layer), f"{lake}/reports/bronze_outcomes")
         bronze_report = spark.read.parquet(f"{lake}/reports/bronze_outcomes")
-        outcomes.append(bronze_report)
+        outcomes.append(_outcome(bronze_report, "bronze", F.col("dataset"), F.col("dataset")))
         bronze = {}
+        types = field_types_by_dataset(raw_layer)
         for name in ok_datasets(bronze_report):
-            path = write_table(bronze_from_snapshot(raw_layer, name), f"{lake}/bronze/{name}")
+            typed = bronze_from_snapshot(raw_layer, name, types.get(name, {}))
+            path = write_table(typed, f"{lake}/bronze/{name}")
             bronze[name] = spark.read.parquet(path)
             register(spark, f"bronze_{name}", bronze[name])
 
         stage = "silver"
-        outcomes.append(silver_layer_outcomes(spark, bronze))
+        outcomes.append(_outcome(planned_silver_outcomes(bronze_report), "silver",
+                                 F.col("dataset"), F.col("dataset")))
         silver = {}
         for name in sorted(set(bronze) & set(SILVER_DATASETS)):
             path = write_table(clean_dataset(name, bronze[name]), f"{lake}/silver/{name}")
