@@ -129,3 +129,25 @@ def test_refresh_writes_layers_and_reruns_identically(spark, sf001, scratch):
     assert spark.table("silver_posts").count() == spark.read.parquet(f"{lake}/silver/posts").count()
     assert {r.layer for r in second.outcomes.select("layer").distinct().collect()} == {"raw", "bronze", "silver"}
     assert second.outcomes.where(F.col("layer") == "silver").count() > 0
+
+
+def test_vehicle_enrichment_job_stores_every_output_and_replays(spark, odd, scratch):
+    lookups = read_table(spark, odd, "vehicle_lookups")
+    out = os.path.join(scratch, "vehicles")
+    first = vehicles.run_vehicle_enrichment(spark, lookups, out)
+    store = canonical(first["store"].collect())
+    assert store == canonical(vehicles.apply_to_store(vehicles.parse_lookups(lookups)).collect())
+    total = lookups.select("lookup_id").distinct().count()
+    assert first["failures"].count() + first["messages"].count() == total
+    assert first["items"].count() == first["store"].count()
+    second = vehicles.run_vehicle_enrichment(spark, lookups, out)
+    assert canonical(second["store"].collect()) == store
+    assert sorted(os.listdir(os.path.join(out, "store"))) == ["version=000000000000", "version=000000000001"]
+
+
+def test_refresh_alerts(spark, sf001):
+    outcomes = refresh.refresh_outcomes(spark, sf001)
+    alerts = {r.layer: (r.subject, r.message) for r in refresh.layer_alerts(outcomes).collect()}
+    assert alerts["raw"][0] == "data_wordpress_api_raw: Ran With Failures"
+    assert alerts["raw"][1].startswith("data_wordpress_api_raw ran with ")
+    assert alerts["raw"][1].endswith(" errors.  Please check logs.")

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.functions.messages import failure_body
 from tierline.operators import quality as Q
 from tierline.plans.bronze import bronze_from_snapshot, bronze_outcomes, field_types_by_dataset
 from tierline.plans.catalog import register
@@ -43,6 +44,10 @@ class RefreshResult:
     outcomes: DataFrame
     quality: dict[str, DataFrame] = field(default_factory=dict)
 
+    def alerts(self) -> DataFrame:
+        """One alert per layer with failed items: subject and message text."""
+        return layer_alerts(self.outcomes)
+
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -111,6 +116,14 @@ def layer_summary(outcomes: DataFrame) -> DataFrame:
         F.when(failed > 0, F.concat(job, F.lit(": Ran With Failures"))).alias("alert_subject"))
 
 
+def layer_alerts(outcomes: DataFrame) -> DataFrame:
+    """Alerts of a refresh: '<job>: Ran With Failures' and its message, per failing layer."""
+    summary = layer_summary(outcomes)
+    return (summary.where(F.col("failed") > 0)
+            .select("layer", F.col("alert_subject").alias("subject"),
+                    failure_body(F.col("job"), F.col("failed")).alias("message")))
+
+
 def refresh_layer_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per layer of a full refresh: seen, succeeded and failed, with the alert subject."""
     return layer_summary(refresh_outcomes(spark, root))

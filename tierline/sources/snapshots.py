@@ -1,0 +1,38 @@
+"""A keyed table kept as numbered snapshot versions.
+
+Plain Parquet has no MERGE, so an upsert writes the merged table as a new
+version folder (``version=<n>``) beside the previous ones and readers take
+the latest committed version (one with a ``_SUCCESS`` marker).  A writer
+never overwrites the version it reads.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tierline.sources.storage import committed_subdirs
+
+VERSION_PREFIX = "version="
+
+
+def version_name(number: int) -> str:
+    return f"{VERSION_PREFIX}{number:012d}"
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    return [v for v in committed_subdirs(spark, root) if v.startswith(VERSION_PREFIX)]
+
+
+def current_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """Latest committed version (optionally older than version ``before``), or None."""
+    versions = committed_versions(spark, root)
+    if before is not None:
+        versions = [v for v in versions if v < version_name(before)]
+    return spark.read.parquet(f"{root}/{versions[-1]}") if versions else None
+
+
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """Folder of the version after the latest committed one."""
+    versions = committed_versions(spark, root)
+    after = int(versions[-1][len(VERSION_PREFIX):]) + 1 if versions else 0
+    return f"{root}/{version_name(after)}"

@@ -3,7 +3,7 @@
 Each micro-batch reduces its successful lookups to the latest per
 registration, merges them with the previous store snapshot (an older lookup
 never replaces a newer one) and writes the result as a new snapshot version
-named after the batch id.  A replayed batch recomputes from the version
+named after the batch id (see ``tierline.sources.snapshots``).  A replayed batch recomputes from the version
 before it and overwrites its own version, so restarts neither lose nor repeat
 updates.  Failed lookups of the batch go to a failure folder of the same
 batch id.
@@ -22,22 +22,12 @@ from tierline.operators.latest import upsert_latest
 from tierline.plans.vehicles import apply_to_store, distinct_lookups, failures, parse_lookups
 from tierline.session import new_work_dir
 from tierline.sources.sinks import write_table
-from tierline.sources.storage import committed_subdirs
+from tierline.sources.snapshots import current_version, version_name
 from tierline.sources.tables import table_path
 
-VERSION_PREFIX = "version="
-
-
-def _version_name(batch_id: int) -> str:
-    return f"{VERSION_PREFIX}{batch_id:012d}"
-
-
 def current_store(spark: SparkSession, store: str, before: int | None = None) -> DataFrame | None:
     """Latest committed store snapshot (optionally older than batch ``before``)."""
-    versions = [v for v in committed_subdirs(spark, store) if v.startswith(VERSION_PREFIX)]
-    if before is not None:
-        versions = [v for v in versions if v < _version_name(before)]
-    return spark.read.parquet(f"{store}/{versions[-1]}") if versions else None
+    return current_version(spark, store, before)
 
 
 def read_failures(spark: SparkSession, failures_path: str) -> DataFrame:
@@ -57,7 +47,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str
         updates = apply_to_store(parsed)
         previous = current_store(spark, store, before=batch_id)
         merged = upsert_latest(previous, updates, ["registration"], ["requested_at", "lookup_id"])
-        write_table(merged, f"{store}/{_version_name(batch_id)}")
+        write_table(merged, f"{store}/{version_name(batch_id)}")
         failed = distinct_lookups(failures(parsed))
         write_table(failed, f"{failures_path}/batch={batch_id}")
     finally:
