@@ -149,3 +149,17 @@ def test_one_scan_for_many_single_table_rules(spark, tmp_path):
     rules = tuple([Q.IsComplete(i, column="a") for i in range(1, 30)] + [Q.IsPrimaryKey(30, column="a")])
     plan = Q.evaluate(Q.Ruleset("t", rules), df, {})._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_split_hot_join_equals_the_plain_join(spark):
+    from tierline.operators.joins import split_hot_join
+    # One key holds most of the large side; NULL keys and a missing key included.
+    large = spark.createDataFrame([(7, i) for i in range(300)] + [(1, 1), (2, 2), (None, 3), (9, 4)],
+                                  "lk int, v int")
+    small = spark.createDataFrame([(7, "a"), (7, "b"), (1, "c"), (3, "d")], "sk int, w string")
+    for how in ("inner", "left"):
+        plain = large.join(small, large.lk == small.sk, how)
+        split = split_hot_join(large, small, "lk", "sk", how, hot_rows=100)
+        assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))
+        assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+    assert split_hot_join(large, small, "lk", "sk", hot_rows=10_000).count() == 601
