@@ -24,6 +24,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.operators.joins import split_hot_join
+
 RESULT_COLUMNS = ["position", "rule", "column_name", "metric", "passed"]
 
 
@@ -195,17 +197,17 @@ def with_reference_flags(df: DataFrame, rules: tuple[Rule, ...] | list[Rule],
                          tables: dict[str, DataFrame]) -> DataFrame:
     """Add a boolean flag per referential rule: the row's value is a parent key.
 
-    A left join against the parent's distinct keys; adaptive execution picks a
-    broadcast when the key set is small at run time and splits skewed child
-    partitions otherwise.
+    A left join against the parent's distinct keys.  Child values holding a
+    large share of the rows are joined against a broadcast of their parent
+    keys where they lie (``tierline.operators.joins``); the rest is planned
+    by adaptive execution.
     """
     for rule in rules:
         if isinstance(rule, ReferentialIntegrity):
             keys = (tables[rule.parent].select(_c(rule.parent_column).alias(rule.flag + "_k"))
                     .where(F.col(rule.flag + "_k").isNotNull()).distinct()
                     .withColumn(rule.flag, F.lit(True)))
-            df = (df.join(keys, _c(rule.column) == F.col(rule.flag + "_k"), "left")
-                  .drop(rule.flag + "_k"))
+            df = split_hot_join(df, keys, rule.column, rule.flag + "_k", "left").drop(rule.flag + "_k")
     return df
 
 
