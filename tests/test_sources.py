@@ -91,3 +91,31 @@ def test_partitioned_gold_round_trip_and_rerun(spark, scratch):
     pruned = back.where(F.col("statistics_date_year") == 2024).where(F.col("statistics_date_month") == 5)
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and pruned.count() == 1
+
+
+def test_live_ingest_with_a_fake_site(spark, scratch):
+    from tierline.plans.raw import fetch_records, run_raw_ingest
+    # Endpoint lists made up for the test, including a blank list and a trailing comma.
+    lists = spark.createDataFrame(
+        [(1, "wordpress_api", "https://h/a/posts_v1/,https://h/a/missing_v1/,", None),
+         (2, "wordpress_api", "", None)],
+        "list_id long, source string, endpoints string, updated_at timestamp_ntz")
+    fetches = fetch_records(spark, lists, run_id=7, transport=fake_site)
+    result = run_raw_ingest(spark, fetches, os.path.join(scratch, "raw"))
+    reasons = sorted((r.dataset, r.reason) for r in result.outcomes.collect())
+    assert reasons == [("", "no_name"), ("missing", "http_status"), ("posts", None)]
+    summary = result.summary.first()
+    assert (summary.run_id, summary.seen, summary.succeeded, summary.failed) == (7, 3, 1, 2)
+    assert result.alerts.first().message == "data_wordpress_api_raw ran with 2 errors.  Please check logs."
+    stored = {r.dataset: r.payload for r in read_raw_payloads(spark, os.path.join(scratch, "raw")).collect()}
+    assert stored == {"posts": '[{"id":1}]'}
+
+
+def test_file_listing_and_recursive_scan(spark, scratch):
+    from tierline.sources.tables import list_files, read_recursive
+    base = os.path.join(scratch, "landing")
+    spark.createDataFrame([(1,), (2,)], "x int").write.parquet(os.path.join(base, "a", "b"))
+    spark.createDataFrame([(3,)], "x int").write.parquet(os.path.join(base, "c"))
+    listed = list_files(spark, base, "parquet").collect()
+    assert len(listed) >= 2 and all(r.path.endswith("parquet") and r.length > 0 for r in listed)
+    assert sorted(r.x for r in read_recursive(spark, os.path.join(base, "a"), os.path.join(base, "c")).collect()) == [1, 2, 3]

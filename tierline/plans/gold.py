@@ -47,3 +47,20 @@ def gold_post_statistics(spark: SparkSession, root: str) -> DataFrame:
     posts = clean_dataset("posts", read_table(spark, root, "posts"))
     stats = clean_dataset("statistics_pages", read_table(spark, root, "statistics_pages"))
     return gold_from_silver(posts, stats)
+
+
+def daily_views(gold: DataFrame) -> DataFrame:
+    """Views per post and view day from gold rows (sum of counts, and rows summed).
+
+    A hash aggregation combined map-side: a post drawing a large share of
+    the views costs one partial row per task before the shuffle.
+    """
+    return (gold.groupBy("post_ID", "statistics_date")
+            .agg(F.sum("statistics_count").cast("bigint").alias("views"),
+                 F.count(F.lit(1)).cast("bigint").alias("rows"))
+            .select("post_ID", F.col("statistics_date").alias("view_date"), "views", "rows"))
+
+
+def post_daily_views(spark: SparkSession, root: str) -> DataFrame:
+    """The gold page views rolled up per post and day."""
+    return daily_views(gold_post_statistics(spark, root))

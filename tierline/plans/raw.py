@@ -8,6 +8,8 @@ name, the payload of the accepted fetch that replaced it last.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tierline.operators.projection import spread, with_columns_once
 from tierline.plans.wordpress import SOURCE
 from tierline.session import materialize
 from tierline.sources.http import fetch_json, urllib_get
+from tierline.sources.sinks import write_raw_payloads
 from tierline.sources.tables import read_table
 
 RAW_JOB = job_name(SOURCE, "raw")
@@ -189,3 +192,41 @@ def endpoint_fetch_live(spark: SparkSession, root: str, timeout: float = 30.0,
     fetched = fetch_json(endpoints, timeout=timeout, transport=transport,
                          partitions=spark.sparkContext.defaultParallelism)
     return materialize(fetched.withColumn("fetched_at", F.localtimestamp()))
+
+
+def fetch_records(spark: SparkSession, lists: DataFrame, run_id: int, timeout: float = 30.0,
+                  transport=urllib_get) -> DataFrame:
+    """Fetch every endpoint of the lists once and shape the results as fetch records.
+
+    Columns match the recorded fetches: response_id, run_id, position, url,
+    requested_at, status_code, elapsed_ms, payload, error.  The result is
+    checkpointed so the calls are made once whatever uses them next.
+    """
+    endpoints = explode_endpoint_lists(lists)
+    fetched = fetch_json(endpoints, timeout=timeout, transport=transport,
+                         partitions=spark.sparkContext.defaultParallelism)
+    records = fetched.select(
+        (F.lit(run_id).cast("bigint") * 1_000_000 + F.col("list_id") * 1_000 + F.col("position"))
+        .alias("response_id"),
+        F.lit(run_id).cast("bigint").alias("run_id"), "position", "url",
+        F.localtimestamp().alias("requested_at"), "status_code", "elapsed_ms", "payload", "error")
+    return materialize(records)
+
+
+@dataclass
+class IngestResult:
+    outcomes: DataFrame
+    summary: DataFrame
+    alerts: DataFrame
+
+
+def run_raw_ingest(spark: SparkSession, fetches: DataFrame, raw_path: str) -> IngestResult:
+    """Store the accepted payloads of a set of fetches in the raw layer and report.
+
+    Each dataset's latest accepted payload replaces its previous raw copy
+    (other datasets keep theirs); a failed fetch never stops the others.
+    """
+    write_raw_payloads(snapshot_of(fetches), raw_path)
+    outcomes = classify_fetches(fetches)
+    summary = run_summary(outcomes)
+    return IngestResult(outcomes, summary, failure_alerts(summary))
