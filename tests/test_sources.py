@@ -119,3 +119,22 @@ def test_file_listing_and_recursive_scan(spark, scratch):
     listed = list_files(spark, base, "parquet").collect()
     assert len(listed) >= 2 and all(r.path.endswith("parquet") and r.length > 0 for r in listed)
     assert sorted(r.x for r in read_recursive(spark, os.path.join(base, "a"), os.path.join(base, "c")).collect()) == [1, 2, 3]
+
+
+def test_json_documents_and_a_python_predicate(spark, scratch):
+    import re
+    from tierline.operators.predicates import filter_rows
+    from tierline.plans.bronze import bronze_from_snapshot
+    from tierline.sources.tables import read_json_documents
+    base = os.path.join(scratch, "raw", "wordpress_api")
+    os.makedirs(os.path.join(base, "posts"))
+    with open(os.path.join(base, "posts", "posts.json"), "w") as handle:
+        handle.write('[\n {"ID": 1, "post_type": "post"},\n {"ID": 2, "post_type": "repost"},\n'
+                     ' {"ID": 3, "post_type": null}\n]\n')
+    docs = read_json_documents(spark, base)
+    assert [r.dataset for r in docs.collect()] == ["posts"]
+    posts = bronze_from_snapshot(docs, "posts")
+    kept = filter_rows(posts, lambda row: re.match("post", row["post_type"]), ["post_type"])
+    assert [r.ID for r in kept.collect()] == [1]
+    assert "ArrowEvalPython" in kept._jdf.queryExecution().executedPlan().toString()
+    assert read_json_documents(spark, os.path.join(scratch, "nothing-here")).count() == 0

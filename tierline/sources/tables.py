@@ -40,3 +40,22 @@ def list_files(spark: SparkSession, prefix: str, suffix: str) -> DataFrame:
             .option("pathGlobFilter", f"*{suffix}")
             .load(prefix)
             .select("path", "length"))
+
+
+def read_json_documents(spark: SparkSession, prefix: str, suffix: str = "json") -> DataFrame:
+    """Whole JSON documents under ``prefix`` whose name ends in ``suffix``, one row per file.
+
+    Columns: path, dataset (the file name cut before its last dot) and
+    payload (the document text).  A prefix that does not exist gives an
+    empty table, as a missing object does.
+    """
+    from pyspark.sql import functions as F
+    from tierline.functions.naming import dataset_from_path
+    empty = spark.createDataFrame([], "path string, dataset string, payload string")
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(prefix)
+    if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+        return empty
+    docs = (spark.read.text(prefix, wholetext=True, recursiveFileLookup=True,
+                            pathGlobFilter=f"*{suffix}")
+            .select(F.input_file_name().alias("path"), F.col("value").alias("payload")))
+    return docs.select("path", dataset_from_path(F.col("path")).alias("dataset"), "payload")
