@@ -151,3 +151,15 @@ def test_refresh_alerts(spark, sf001):
     assert alerts["raw"][0] == "data_wordpress_api_raw: Ran With Failures"
     assert alerts["raw"][1].startswith("data_wordpress_api_raw ran with ")
     assert alerts["raw"][1].endswith(" errors.  Please check logs.")
+
+
+def test_strict_silver_stage_keeps_old_copy_of_a_failed_dataset(spark, odd, scratch):
+    bronze = {name: read_table(spark, odd, name) for name in ("posts", "terms")}
+    silver_root = os.path.join(scratch, "silver")
+    report, written = refresh.run_silver_stage(spark, bronze, silver_root, strict=True)
+    reasons = {r.dataset: r.reason for r in report.collect()}
+    assert reasons == {"posts": "bad_timestamp", "terms": None}
+    assert set(written) == {"terms"} and not os.path.exists(os.path.join(silver_root, "posts"))
+    lenient, written = refresh.run_silver_stage(spark, bronze, silver_root, strict=False)
+    assert {r.dataset for r in lenient.where("ok").collect()} == {"posts", "terms"}
+    assert written["posts"].count() == bronze["posts"].count()

@@ -22,13 +22,13 @@ from tierline.plans.bronze import bronze_from_snapshot, bronze_outcomes, field_t
 from tierline.plans.catalog import register
 from tierline.plans.gold import gold_from_silver, gold_post_statistics
 from tierline.plans.raw import classify_fetches, snapshot_of
-from tierline.plans.silver import SILVER_DATASETS, clean_dataset
+from tierline.plans.silver import SILVER_DATASETS, clean_dataset, silver_outcome
 from tierline.plans.wordpress import (BRONZE_SCHEMAS, DEFAULT_AS_OF, GOLD_PARTITION_KEYS, GOLD_TABLE,
                                       SILVER_RECIPES, SOURCE, silver_posts_ruleset,
                                       silver_statistics_pages_ruleset)
 from tierline.session import materialize, new_work_dir
 from tierline.sources.sinks import read_raw_payloads, write_raw_payloads, write_table
-from tierline.sources.tables import read_table
+from tierline.sources.tables import read_recursive, read_table
 
 OUTCOME_COLUMNS = ["source", "layer", "item", "dataset", "ok", "reason"]
 
@@ -129,65 +129,115 @@ def refresh_layer_summary(spark: SparkSession, root: str) -> DataFrame:
     return layer_summary(refresh_outcomes(spark, root))
 
 
+def run_bronze_stage(spark: SparkSession, raw_layer: DataFrame, bronze_root: str,
+                     report_path: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Raw to bronze: type every acceptable dataset of the raw layer and store it.
+
+    ``raw_layer`` has dataset and payload columns (the stored raw layer, or
+    whole JSON documents from ``read_json_documents``).  Returns the stored
+    report (one row per dataset) and the stored bronze tables, registered as
+    ``bronze_<name>``.  A dataset that is not ok is not written, so its old
+    copy stays.
+    """
+    report = spark.read.parquet(write_table(bronze_outcomes(raw_layer), report_path))
+    types = field_types_by_dataset(raw_layer)
+    bronze = {}
+    for name in ok_datasets(report):
+        typed = bronze_from_snapshot(raw_layer, name, types.get(name, {}))
+        bronze[name] = spark.read.parquet(write_table(typed, f"{bronze_root}/{name}"))
+        register(spark, f"bronze_{name}", bronze[name])
+    return report, bronze
+
+
+def run_silver_stage(spark: SparkSession, bronze: dict[str, DataFrame], silver_root: str,
+                     strict: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Bronze to silver: clean each known dataset and store the ok ones.
+
+    One outcome per dataset (unmapped, missing_column, empty and, when
+    ``strict``, bad_timestamp); the outcomes are one small job.  Only ok
+    datasets are written, so a failed dataset keeps its old silver copy.
+    Returns the outcomes and the stored silver tables, registered as
+    ``silver_<name>``.
+    """
+    parts = [silver_outcome(name, df, strict) for name, df in sorted(bronze.items())]
+    if not parts:
+        empty = spark.createDataFrame([], "dataset string, rows_in bigint, rows_out bigint, "
+                                          "columns_out int, ok boolean, reason string")
+        return empty, {}
+    outcomes = _union(parts)
+    rows = outcomes.collect()
+    silver = {}
+    for row in rows:
+        if row["ok"]:
+            name = row["dataset"]
+            silver[name] = spark.read.parquet(write_table(clean_dataset(name, bronze[name]),
+                                                          f"{silver_root}/{name}"))
+            register(spark, f"silver_{name}", silver[name])
+    return spark.createDataFrame(rows, outcomes.schema), silver
+
+
+def run_quality_stage(spark: SparkSession, tables: dict[str, DataFrame], quality_root: str,
+                      as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Evaluate both silver rulesets on the tables given and store the results.
+
+    ``tables`` holds bronze_<name> and silver_<name> tables.  Results carry
+    the ruleset name and evaluation time; they are advisory.
+    """
+    evaluated_at = dt.datetime.now().replace(microsecond=0).isoformat(sep=" ")
+    quality = {}
+    for ruleset, table in ((silver_posts_ruleset(as_of), "silver_posts"),
+                           (silver_statistics_pages_ruleset(as_of), "silver_statistics_pages")):
+        if table not in tables:
+            continue
+        results = Q.evaluate(ruleset, tables[table], tables).select(
+            F.lit(ruleset.name).alias("ruleset"),
+            F.lit(evaluated_at).cast("timestamp_ntz").alias("evaluated_at"), "*")
+        quality[ruleset.name] = spark.read.parquet(write_table(results, f"{quality_root}/{ruleset.name}"))
+    return quality
+
+
+def run_gold_stage(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
+    """Gold from the stored silver posts and page views, stored and registered."""
+    posts = read_recursive(spark, f"{silver_root}/posts")
+    stats = read_recursive(spark, f"{silver_root}/statistics_pages")
+    gold = spark.read.parquet(write_table(gold_from_silver(posts, stats), f"{gold_root}/{GOLD_TABLE}"))
+    register(spark, f"gold_{GOLD_TABLE}", gold)
+    return gold
+
+
 def run_full_refresh(spark: SparkSession, responses: DataFrame, lake: str,
                      as_of: dt.datetime = DEFAULT_AS_OF) -> RefreshResult:
     """Run every layer from recorded fetches into ``lake`` and return the stored gold.
 
     Layout: ``raw/dataset=<name>/``, ``bronze/<name>/``, ``silver/<name>/``,
-    ``quality/<ruleset>/``, ``gold/<table>/`` and ``reports/outcomes/``.
+    ``quality/<ruleset>/``, ``gold/<table>/`` and ``reports/``.  Silver
+    timestamps parse leniently.
     """
     stage = "raw"
     try:
-        snapshot = snapshot_of(responses)
-        write_raw_payloads(snapshot, f"{lake}/raw")
+        write_raw_payloads(snapshot_of(responses), f"{lake}/raw")
         outcomes = [raw_outcomes(responses)]
 
         stage = "bronze"
-        raw_layer = read_raw_payloads(spark, f"{lake}/raw")
-        write_table(bronze_outcomes(raw_layer), f"{lake}/reports/bronze_outcomes")
-        bronze_report = spark.read.parquet(f"{lake}/reports/bronze_outcomes")
-        outcomes.append(_outcome(bronze_report, "bronze", F.col("dataset"), F.col("dataset")))
-        bronze = {}
-        types = field_types_by_dataset(raw_layer)
-        for name in ok_datasets(bronze_report):
-            typed = bronze_from_snapshot(raw_layer, name, types.get(name, {}))
-            path = write_table(typed, f"{lake}/bronze/{name}")
-            bronze[name] = spark.read.parquet(path)
-            register(spark, f"bronze_{name}", bronze[name])
+        report, bronze = run_bronze_stage(spark, read_raw_payloads(spark, f"{lake}/raw"),
+                                          f"{lake}/bronze", f"{lake}/reports/bronze_outcomes")
+        outcomes.append(_outcome(report, "bronze", F.col("dataset"), F.col("dataset")))
 
         stage = "silver"
-        outcomes.append(_outcome(planned_silver_outcomes(bronze_report), "silver",
-                                 F.col("dataset"), F.col("dataset")))
-        silver = {}
-        for name in sorted(set(bronze) & set(SILVER_DATASETS)):
-            path = write_table(clean_dataset(name, bronze[name]), f"{lake}/silver/{name}")
-            silver[name] = spark.read.parquet(path)
-            register(spark, f"silver_{name}", silver[name])
+        silver_report, silver = run_silver_stage(spark, bronze, f"{lake}/silver", strict=False)
+        outcomes.append(_outcome(silver_report, "silver", F.col("dataset"), F.col("dataset")))
 
         stage = "quality"
         tables = {f"bronze_{k}": v for k, v in bronze.items()}
         tables.update({f"silver_{k}": v for k, v in silver.items()})
-        evaluated_at = dt.datetime.now().replace(microsecond=0).isoformat(sep=" ")
-        quality = {}
-        for ruleset, table in ((silver_posts_ruleset(as_of), "silver_posts"),
-                               (silver_statistics_pages_ruleset(as_of), "silver_statistics_pages")):
-            if table not in tables:
-                continue
-            results = Q.evaluate(ruleset, tables[table], tables).select(
-                F.lit(ruleset.name).alias("ruleset"),
-                F.lit(evaluated_at).cast("timestamp_ntz").alias("evaluated_at"), "*")
-            quality[ruleset.name] = spark.read.parquet(
-                write_table(results, f"{lake}/quality/{ruleset.name}"))
+        quality = run_quality_stage(spark, tables, f"{lake}/quality", as_of)
 
         stage = "gold"
         if "posts" not in silver or "statistics_pages" not in silver:
             raise RefreshFailed("gold needs silver posts and statistics_pages")
-        gold_path = write_table(gold_from_silver(silver["posts"], silver["statistics_pages"]),
-                                f"{lake}/gold/{GOLD_TABLE}")
-        gold = spark.read.parquet(gold_path)
-        register(spark, f"gold_{GOLD_TABLE}", gold)
-        report = write_table(_union(outcomes).select(*OUTCOME_COLUMNS), f"{lake}/reports/outcomes")
-        return RefreshResult(lake, gold, spark.read.parquet(report), quality)
+        gold = run_gold_stage(spark, f"{lake}/silver", f"{lake}/gold")
+        report_path = write_table(_union(outcomes).select(*OUTCOME_COLUMNS), f"{lake}/reports/outcomes")
+        return RefreshResult(lake, gold, spark.read.parquet(report_path), quality)
     except RefreshFailed:
         raise
     except Exception as exc:
