@@ -64,10 +64,6 @@ def raw_outcomes(responses: DataFrame) -> DataFrame:
     return _outcome(fetches, "raw", F.col("response_id"), F.col("dataset"))
 
 
-def bronze_layer_outcomes(snapshot: DataFrame) -> DataFrame:
-    return _outcome(bronze_outcomes(snapshot), "bronze", F.col("dataset"), F.col("dataset"))
-
-
 def planned_silver_outcomes(bronze_report: DataFrame) -> DataFrame:
     """Lenient silver outcome of each ok bronze dataset, from the bronze report alone.
 
