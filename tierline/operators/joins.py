@@ -63,3 +63,16 @@ def split_hot_join(large: DataFrame, small: DataFrame, large_key: str, small_key
             cold_part = cold_large.join(small.where(~F.col(small_key).isin(hot)), condition, how)
             return project(hot_part).unionByName(project(cold_part))
     return project(large.join(small, condition, how))
+
+
+# Largest number of rows a key set may have to be broadcast by ``broadcast_if_small``.
+DEFAULT_BROADCAST_LIMIT_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_LIMIT_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The rows are counted, so pass a materialized (checkpointed or stored)
+    DataFrame; the count is the size check a broadcast needs.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions import json_values as J
-from tierline.operators.projection import with_columns_once
+from tierline.operators.projection import spread, with_columns_once
 from tierline.plans.raw import snapshot_of
 from tierline.plans.wordpress import BRONZE_SCHEMAS, KEEPS_EXTRA_FIELDS
 from tierline.session import materialize
@@ -36,9 +36,13 @@ def elements_are_table() -> Column:
 
 
 def snapshot_records(snapshot: DataFrame, dataset: str) -> DataFrame:
-    """Elements of one dataset's snapshot payload, one row each (repeats kept)."""
+    """Elements of one dataset's snapshot payload, one row each (repeats kept).
+
+    A document is parsed and exploded by the one task that reads it; its
+    records are then spread over the cluster for typing and writing.
+    """
     rows = with_elements(snapshot.where(F.col("dataset") == dataset))
-    return rows.where(elements_are_table()).select(F.explode("_elements").alias("element"))
+    return spread(rows.where(elements_are_table()).select(F.explode("_elements").alias("element")))
 
 
 def _column_type(kinds: set[str], whole: bool) -> str:

@@ -17,6 +17,7 @@ from tierline.functions import json_values as J
 from tierline.functions.messages import failure_body, failure_subject, job_name
 from tierline.functions.naming import dataset_from_url, is_blank
 from tierline.functions.text import split_list
+from tierline.operators.joins import broadcast_if_small
 from tierline.operators.projection import spread, with_columns_once
 from tierline.plans.wordpress import SOURCE
 from tierline.session import materialize
@@ -77,8 +78,9 @@ def snapshot_of(responses: DataFrame) -> DataFrame:
     The winner per dataset is the accepted fetch with the greatest
     (run start, run_id, position).  It is chosen over narrow key columns by a
     ``max`` aggregation (map-side combined, so a dataset fetched in every run
-    costs one row per task), and only the winners' payloads are then read,
-    through a join on ``response_id`` against that per-dataset result.
+    costs one row per task).  The winners (one row per dataset name) are
+    checkpointed and, when their count is small, broadcast, so fetching the
+    winning payloads reads the responses once without shuffling any payload.
     """
     accepted = classify_fetches(responses).where("ok")
     ranked = accepted.join(run_starts(responses), "run_id")
@@ -87,8 +89,9 @@ def snapshot_of(responses: DataFrame) -> DataFrame:
                .select("dataset", F.col("w.run_id").alias("run_id"),
                        F.col("w.position").alias("position"),
                        F.col("w.response_id").alias("response_id")))
+    winners = broadcast_if_small(materialize(winners))
     payloads = responses.select("response_id", "payload")
-    return (winners.join(payloads, "response_id")
+    return (payloads.join(winners, "response_id")
             .select("dataset", "run_id", "position", "response_id", "payload"))
 
 
