@@ -8,13 +8,19 @@ Arrow batches.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Tasks run functions and classes of this module; ship them by value so the
+# executors' Python need not have the package on its path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def filter_rows(df: DataFrame, predicate: Callable[[dict], bool] | Column,
                 columns: list[str] | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ which must therefore be safe to repeat.
 from __future__ import annotations
 
 import random
+import sys
 import time
 import urllib.error
 import urllib.request
@@ -18,9 +19,14 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Tasks run functions and classes of this module; ship them by value so the
+# executors' Python need not have the package on its path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Error kinds a lookup may raise that are worth retrying.
 TRANSIENT_ERRORS = ("ServiceException", "ProviderException", "SdkClientException",
                     "TooManyRequestsException")
