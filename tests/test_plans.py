@@ -163,3 +163,24 @@ def test_strict_silver_stage_keeps_old_copy_of_a_failed_dataset(spark, odd, scra
     lenient, written = refresh.run_silver_stage(spark, bronze, silver_root, strict=False)
     assert {r.dataset for r in lenient.where("ok").collect()} == {"posts", "terms"}
     assert written["posts"].count() == bronze["posts"].count()
+
+
+def test_stage_alerts_and_quarantine_beside_silver(spark, odd, scratch):
+    from tierline.plans.bronze import bronze_alert
+    from tierline.plans.silver import bronze_to_silver, silver_alert
+    alert = silver_alert(bronze_to_silver(spark, odd)).collect()
+    assert [(a.subject, a.message) for a in alert] == [
+        ("data_wordpress_api_silver: Ran With Failures",
+         "data_wordpress_api_silver ran with 1 errors.  Please check logs.")]
+    report = bronze_outcomes(snapshot_of(responses(spark, FETCHES)))
+    assert bronze_alert(report).first().message == \
+        "data_wordpress_api_bronze ran with 1 errors.  Please check logs."
+    assert bronze_alert(report.where("ok")).count() == 0
+    bronze = {name: read_table(spark, odd, name) for name in ("posts", "statistics_pages")}
+    _, silver = refresh.run_silver_stage(spark, bronze, os.path.join(scratch, "silver"))
+    tables = {f"bronze_{k}": v for k, v in bronze.items()}
+    tables.update({f"silver_{k}": v for k, v in silver.items()})
+    quality = refresh.run_quality_stage(spark, tables, os.path.join(scratch, "quality"))
+    assert quality["silver_posts_failing_rows"].count() > 0
+    assert quality["silver_statistics_pages_failing_rows"].count() > 0
+    assert silver["posts"].count() == bronze["posts"].count()

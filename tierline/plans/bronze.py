@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tierline.functions import json_values as J
 from tierline.operators.projection import spread, with_columns_once
 from tierline.plans.raw import snapshot_of
-from tierline.plans.wordpress import BRONZE_SCHEMAS, KEEPS_EXTRA_FIELDS
+from tierline.functions.messages import job_name
+from tierline.operators.reporting import run_alert
+from tierline.plans.wordpress import BRONZE_SCHEMAS, KEEPS_EXTRA_FIELDS, SOURCE
 from tierline.session import materialize
 from tierline.sources.tables import read_table
 
@@ -143,3 +145,8 @@ bronze_statistics_pages_from_payload = _bronze_query("statistics_pages")
 bronze_terms_from_payload = _bronze_query("terms")
 bronze_term_taxonomy_from_payload = _bronze_query("term_taxonomy")
 bronze_term_relationship_from_payload = _bronze_query("term_relationship")
+
+
+def bronze_alert(outcomes: DataFrame) -> DataFrame:
+    """'data_wordpress_api_bronze: Ran With Failures' when any dataset was not ok."""
+    return run_alert(outcomes, job_name(SOURCE, "bronze"))

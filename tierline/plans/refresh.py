@@ -172,12 +172,20 @@ def run_silver_stage(spark: SparkSession, bronze: dict[str, DataFrame], silver_r
     return spark.createDataFrame(rows, outcomes.schema), silver
 
 
+QUARANTINE_KEEP = {
+    "silver_posts": ["ID", "post_type", "post_date", "post_modified"],
+    "silver_statistics_pages": ["page_id", "id", "date", "count"],
+}
+
+
 def run_quality_stage(spark: SparkSession, tables: dict[str, DataFrame], quality_root: str,
                       as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Evaluate both silver rulesets on the tables given and store the results.
 
     ``tables`` holds bronze_<name> and silver_<name> tables.  Results carry
-    the ruleset name and evaluation time; they are advisory.
+    the ruleset name and evaluation time; they are advisory.  The rows that
+    break a row-level rule are stored beside the silver tables as
+    ``<ruleset>_failing_rows``; the silver tables themselves are untouched.
     """
     evaluated_at = dt.datetime.now().replace(microsecond=0).isoformat(sep=" ")
     quality = {}
@@ -189,6 +197,9 @@ def run_quality_stage(spark: SparkSession, tables: dict[str, DataFrame], quality
             F.lit(ruleset.name).alias("ruleset"),
             F.lit(evaluated_at).cast("timestamp_ntz").alias("evaluated_at"), "*")
         quality[ruleset.name] = spark.read.parquet(write_table(results, f"{quality_root}/{ruleset.name}"))
+        failing = Q.failing_rows(ruleset, tables[table], tables, keep=QUARANTINE_KEEP[table])
+        name = f"{ruleset.name}_failing_rows"
+        quality[name] = spark.read.parquet(write_table(failing, f"{quality_root}/{name}"))
     return quality
 
 

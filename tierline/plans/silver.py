@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tierline.functions.timestamps import parse_timestamp, timestamp_outcome
 from tierline.operators.cleaning import clean, unparseable_count
 from tierline.operators.columns import MissingColumnError
-from tierline.plans.wordpress import SILVER_RECIPES
+from tierline.functions.messages import job_name
+from tierline.operators.reporting import run_alert
+from tierline.plans.wordpress import SILVER_RECIPES, SOURCE
 from tierline.sources.tables import read_table
 
 SILVER_DATASETS = tuple(SILVER_RECIPES)
@@ -103,3 +105,8 @@ def post_date_parsing(spark: SparkSession, root: str) -> DataFrame:
         parse_timestamp(F.col("value")).alias("parsed"),
         timestamp_outcome(F.col("value")).alias("outcome"),
         F.col("rows").cast("bigint").alias("rows"))
+
+
+def silver_alert(outcomes: DataFrame) -> DataFrame:
+    """'data_wordpress_api_silver: Ran With Failures' when any dataset failed to clean."""
+    return run_alert(outcomes, job_name(SOURCE, "silver"))
