@@ -184,3 +184,15 @@ def test_stage_alerts_and_quarantine_beside_silver(spark, odd, scratch):
     assert quality["silver_posts_failing_rows"].count() > 0
     assert quality["silver_statistics_pages_failing_rows"].count() > 0
     assert silver["posts"].count() == bronze["posts"].count()
+
+
+def test_lists_without_endpoints_raise_an_alert_and_add_no_rows(spark, sf001):
+    lists = read_table(spark, sf001, "endpoint_lists")
+    alerts = raw.empty_endpoint_alerts(lists).collect()
+    exploded = {r.list_id for r in raw.explode_endpoint_lists(lists).select("list_id").collect()}
+    assert alerts and not {a.list_id for a in alerts} & exploded
+    sources = {r.list_id: r.source for r in lists.collect()}
+    for a in alerts:
+        job = f"data_{sources[a.list_id]}_raw"
+        assert (a.subject, a.message) == (f"{job}: Failed", f"{job}: No API endpoints returned.")
+    assert len({a.list_id for a in alerts}) + len(exploded) == lists.count()
