@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import canonical
-from tierline.plans import gold, raw, refresh, vehicles
+from tierline.plans import gold, objects, raw, refresh, vehicles
 from tierline.plans.bronze import bronze_from_snapshot, bronze_outcomes
 from tierline.plans.raw import classify_fetches, snapshot_of
 from tierline.plans.silver import silver_outcome
@@ -196,3 +196,35 @@ def test_lists_without_endpoints_raise_an_alert_and_add_no_rows(spark, sf001):
         job = f"data_{sources[a.list_id]}_raw"
         assert (a.subject, a.message) == (f"{job}: Failed", f"{job}: No API endpoints returned.")
     assert len({a.list_id for a in alerts}) + len(exploded) == lists.count()
+
+
+EVENT_SCHEMA = ("event_id string, event_time timestamp_ntz, ingested_at timestamp_ntz, source string, "
+                "detail_type string, detail struct<version:string, bucket:struct<name:string>, "
+                "object:struct<key:string, size:bigint, etag:string, sequencer:string>, reason:string>")
+
+
+def event(eid, minute, type_, key, size=1, seq="01", ingest_delay=0, bucket="b"):
+    """One object event made up for the test."""
+    detail = None if key is None and bucket is None else ("0", (bucket,), (key, size, "e", seq), None)
+    t = T0 + dt.timedelta(minutes=minute)
+    return (eid, t, t + dt.timedelta(minutes=ingest_delay), "storage", type_, detail)
+
+
+def test_present_files_follow_the_latest_event(spark):
+    rows = [
+        event("1", 0, "Object Created", "landing/itunes/a.txt"),
+        event("2", 5, "Object Deleted", "landing/itunes/a.txt", seq="02"),
+        event("3", 0, "Object Created", "landing/itunes/b.txt", size=0),
+        event("4", 0, "Object Created", "landing/itunes/c.txt"),
+        event("4", 0, None, "landing/itunes/c.txt", ingest_delay=30),
+        event("5", 0, "Object Created", "landing/itunes/d.TXT"),
+        event("6", 0, "Object Created", "landing/itunes/e.txt "),
+        event("7", 0, "Object Created", "other/f.txt"),
+        event("8", 0, "Object Deleted", "landing/itunes/g.txt"),
+        event("9", 9, "Object Created", "landing/itunes/g.txt", seq="05"),
+        event("10", 0, "Object Created", None, bucket=None),
+    ]
+    events = spark.createDataFrame(rows, EVENT_SCHEMA)
+    present = {(r.key, r.size) for r in objects.landed_files(events, "landing/itunes/", "txt").collect()}
+    assert present == {("landing/itunes/b.txt", 0), ("landing/itunes/c.txt", 1),
+                       ("landing/itunes/g.txt", 1)}
