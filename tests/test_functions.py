@@ -143,3 +143,15 @@ def test_item_encoding_leaves_out_nulls(spark):
                                   ("markedForExport", "BOOL", F.col("exp"))])).first()[0]
     assert json.loads(item) == {"make": {"S": "VORTA"}, "engineCapacity": {"N": "1598"},
                                 "markedForExport": {"BOOL": True}}
+
+
+def test_members_with_awkward_names(spark):
+    from tierline.functions.json_values import typed_sql, with_members
+    quote, backslash = "a'b", "c" + chr(92) + "d"
+    payload = json.dumps({quote: 1, backslash: "x", "body": {"make": True}})
+    df = spark.createDataFrame([(payload,)], "p string").select(J.parse(F.col("p")).alias("v"))
+    out = with_members(df, "v", {"q": (quote,), "s": (backslash,), "m": ("body", "make")})
+    row = out.select(F.expr(typed_sql("_j_q", "bigint", "_j_q_kind")).alias("q"),
+                     F.expr(typed_sql("_j_s", "string", "_j_s_kind")).alias("s"),
+                     F.expr(typed_sql("_j_m", "boolean", "_j_m_kind")).alias("m")).first()
+    assert (row.q, row.s, row.m) == (1, "x", True)

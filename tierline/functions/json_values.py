@@ -26,13 +26,21 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
+def _step(name: str) -> str:
+    """One path step naming a member; the path grammar has no escapes, so quote by content."""
+    if "'" not in name:
+        return f"['{name}']"
+    if '"' not in name:
+        return f'["{name}"]'
+    raise ValueError(f"a member name with both quote kinds cannot be addressed: {name!r}")
+
+
 def field(value: Column, name: str) -> Column:
     """Member ``name`` of an object VARIANT (case-sensitive); NULL when absent.
 
     A JSON null member gives a VARIANT null, which ``kind`` reports as 'null'.
     """
-    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return F.try_variant_get(value, f"$['{escaped}']", "variant")
+    return F.try_variant_get(value, "$" + _step(name), "variant")
 
 
 def kind(value: Column) -> Column:
@@ -139,6 +147,50 @@ def typed_value(value: Column, type_name: str, k: Column | None = None) -> Colum
     return to_text(value, k)
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _path(names: tuple[str, ...]) -> str:
+    """SQL literal of the JSON path to a nested member (names case-sensitive)."""
+    return _sql_string("$" + "".join(_step(n) for n in names))
+
+
+def kind_sql(name: str) -> str:
+    """``kind`` of the VARIANT column ``name`` as one SQL expression."""
+    c = _q(name)
+    s = f"schema_of_variant({c})"
+    return (f"CASE WHEN {c} IS NULL THEN CAST(NULL AS STRING) WHEN {s} = 'VOID' THEN 'null' "
+            f"WHEN startswith({s}, 'OBJECT') THEN 'object' WHEN startswith({s}, 'ARRAY') THEN 'array' "
+            f"WHEN {s} = 'BOOLEAN' THEN 'boolean' WHEN {s} = 'STRING' THEN 'string' ELSE 'number' END")
+
+
+def typed_sql(value: str, type_name: str, kind: str) -> str:
+    """``typed_value`` of VARIANT column ``value`` with kind column ``kind``, as SQL.
+
+    Building each conversion as one SQL string keeps the cost of defining a
+    wide table to one call per column.
+    """
+    v, k = _q(value), _q(kind)
+    if type_name == "bigint":
+        d = f"try_variant_get({v}, '$', 'double')"
+        t = f"try_variant_get({v}, '$', 'string')"
+        return (f"CASE WHEN {k} = 'number' AND {d} = floor({d}) "
+                f"AND try_variant_get({v}, '$', 'bigint') IS NOT NULL "
+                f"THEN try_variant_get({v}, '$', 'bigint') "
+                f"WHEN {k} = 'string' AND {t} RLIKE '^[+-]?[0-9]+$' THEN try_cast({t} AS BIGINT) END")
+    if type_name == "double":
+        return f"CASE WHEN {k} = 'number' THEN try_variant_get({v}, '$', 'double') END"
+    if type_name == "boolean":
+        return f"CASE WHEN {k} = 'boolean' THEN try_variant_get({v}, '$', 'boolean') END"
+    return (f"CASE WHEN {k} = 'string' THEN try_variant_get({v}, '$', 'string') "
+            f"WHEN {k} <> 'null' THEN to_json({v}) END")
+
+
 def with_members(df, source: str, members: dict[str, tuple[str, ...]], prefix: str = "_j"):
     """Add each named member of the VARIANT column ``source`` and its kind as columns.
 
@@ -147,11 +199,7 @@ def with_members(df, source: str, members: dict[str, tuple[str, ...]], prefix: s
     each evaluated once per row (see ``tierline.operators.projection``).
     """
     from tierline.operators.projection import with_columns_once
-    extracted = {}
-    for stem, path in members.items():
-        value = F.col(source)
-        for name in path:
-            value = field(value, name)
-        extracted[f"{prefix}_{stem}"] = value
+    extracted = {f"{prefix}_{stem}": F.expr(f"try_variant_get({_q(source)}, {_path(path)}, 'variant')")
+                 for stem, path in members.items()}
     df = with_columns_once(df, extracted)
-    return with_columns_once(df, {f"{name}_kind": kind(F.col(name)) for name in extracted})
+    return with_columns_once(df, {f"{name}_kind": F.expr(kind_sql(name)) for name in extracted})

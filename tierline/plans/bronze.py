@@ -99,7 +99,7 @@ def typed_records(records: DataFrame, declared: list[tuple[str, str]] | None,
         extra = field_types(records) if extra is None else extra
         columns += [(name, extra[name]) for name in sorted(extra) if name not in known]
     members = J.with_members(records, "element", {str(i): (name,) for i, (name, _) in enumerate(columns)})
-    return members.select(*[J.typed_value(F.col(f"_j_{i}"), t, F.col(f"_j_{i}_kind")).cast(t).alias(name)
+    return members.select(*[F.expr(J.typed_sql(f"_j_{i}", t, f"_j_{i}_kind")).cast(t).alias(name)
                             for i, (name, t) in enumerate(columns)])
 
 

@@ -26,7 +26,7 @@ from tierline.plans.silver import SILVER_DATASETS, clean_dataset, silver_outcome
 from tierline.plans.wordpress import (BRONZE_SCHEMAS, DEFAULT_AS_OF, GOLD_PARTITION_KEYS, GOLD_TABLE,
                                       SILVER_RECIPES, SOURCE, silver_posts_ruleset,
                                       silver_statistics_pages_ruleset)
-from tierline.session import materialize, new_work_dir
+from tierline.session import materialize, new_work_dir, run_concurrently
 from tierline.sources.sinks import read_raw_payloads, write_raw_payloads, write_table
 from tierline.sources.tables import read_recursive, read_table
 
@@ -137,11 +137,14 @@ def run_bronze_stage(spark: SparkSession, raw_layer: DataFrame, bronze_root: str
     """
     report = spark.read.parquet(write_table(bronze_outcomes(raw_layer), report_path))
     types = field_types_by_dataset(raw_layer)
-    bronze = {}
-    for name in ok_datasets(report):
+
+    def store(name: str):
         typed = bronze_from_snapshot(raw_layer, name, types.get(name, {}))
-        bronze[name] = spark.read.parquet(write_table(typed, f"{bronze_root}/{name}"))
-        register(spark, f"bronze_{name}", bronze[name])
+        return lambda: spark.read.parquet(write_table(typed, f"{bronze_root}/{name}"))
+
+    bronze = run_concurrently({name: store(name) for name in ok_datasets(report)})
+    for name, table in bronze.items():
+        register(spark, f"bronze_{name}", table)
     return report, bronze
 
 
@@ -162,13 +165,14 @@ def run_silver_stage(spark: SparkSession, bronze: dict[str, DataFrame], silver_r
         return empty, {}
     outcomes = _union(parts)
     rows = outcomes.collect()
-    silver = {}
-    for row in rows:
-        if row["ok"]:
-            name = row["dataset"]
-            silver[name] = spark.read.parquet(write_table(clean_dataset(name, bronze[name]),
-                                                          f"{silver_root}/{name}"))
-            register(spark, f"silver_{name}", silver[name])
+
+    def store(name: str):
+        cleaned = clean_dataset(name, bronze[name])
+        return lambda: spark.read.parquet(write_table(cleaned, f"{silver_root}/{name}"))
+
+    silver = run_concurrently({row["dataset"]: store(row["dataset"]) for row in rows if row["ok"]})
+    for name, table in silver.items():
+        register(spark, f"silver_{name}", table)
     return spark.createDataFrame(rows, outcomes.schema), silver
 
 
@@ -188,7 +192,7 @@ def run_quality_stage(spark: SparkSession, tables: dict[str, DataFrame], quality
     ``<ruleset>_failing_rows``; the silver tables themselves are untouched.
     """
     evaluated_at = dt.datetime.now().replace(microsecond=0).isoformat(sep=" ")
-    quality = {}
+    outputs = {}
     for ruleset, table in ((silver_posts_ruleset(as_of), "silver_posts"),
                            (silver_statistics_pages_ruleset(as_of), "silver_statistics_pages")):
         if table not in tables:
@@ -196,11 +200,14 @@ def run_quality_stage(spark: SparkSession, tables: dict[str, DataFrame], quality
         results = Q.evaluate(ruleset, tables[table], tables).select(
             F.lit(ruleset.name).alias("ruleset"),
             F.lit(evaluated_at).cast("timestamp_ntz").alias("evaluated_at"), "*")
-        quality[ruleset.name] = spark.read.parquet(write_table(results, f"{quality_root}/{ruleset.name}"))
-        failing = Q.failing_rows(ruleset, tables[table], tables, keep=QUARANTINE_KEEP[table])
-        name = f"{ruleset.name}_failing_rows"
-        quality[name] = spark.read.parquet(write_table(failing, f"{quality_root}/{name}"))
-    return quality
+        outputs[ruleset.name] = results
+        outputs[f"{ruleset.name}_failing_rows"] = Q.failing_rows(ruleset, tables[table], tables,
+                                                                 keep=QUARANTINE_KEEP[table])
+
+    def store(name: str):
+        return lambda: spark.read.parquet(write_table(outputs[name], f"{quality_root}/{name}"))
+
+    return run_concurrently({name: store(name) for name in outputs})
 
 
 def run_gold_stage(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:

@@ -63,3 +63,18 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent Spark actions (e.g. writes of different tables) at the same time.
+
+    Each callable submits its own Spark job from its own thread, so the
+    cluster can run the tasks of several small jobs together instead of
+    paying each job's fixed latency in turn.  The first error is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
