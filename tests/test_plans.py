@@ -27,6 +27,8 @@ def responses(spark, rows):
     return spark.createDataFrame(full, RESPONSE_SCHEMA)
 
 
+# Fetch records made up for the test: a truncated body, an empty object, a timeout (NULL
+# status), a URL without a name, unmapped datasets and an array holding a non-object.
 FETCHES = [
     (1, 1, 0, "https://h/api/posts_v1/", 0, 200, '[{"ID": 1, "post_type": "post"}]'),
     (2, 1, 1, "https://h/api/statistics_pages_v1/", 1, 200, '[{"page_id": 1, "id": "1", "count": 3}]'),
