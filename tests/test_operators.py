@@ -163,3 +163,11 @@ def test_split_hot_join_equals_the_plain_join(spark):
         assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))
         assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
     assert split_hot_join(large, small, "lk", "sk", hot_rows=10_000).count() == 601
+
+
+def test_apply_mapping_selects_renames_and_casts(spark):
+    from tierline.operators.columns import Mapping, apply_mapping
+    df = spark.createDataFrame([("7", "x", 1.0)], "a string, b string, c double")
+    out = apply_mapping(df, [Mapping("a", "id", "bigint"), Mapping("c", "value", "int")])
+    assert out.dtypes == [("id", "bigint"), ("value", "int")]
+    assert tuple(out.first()) == (7, 1)

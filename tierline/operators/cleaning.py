@@ -15,10 +15,6 @@ from tierline.functions.timestamps import date_parts, is_unparseable, parse_time
 from tierline.operators.columns import drop_columns
 
 
-class UnmappedDatasetError(KeyError):
-    """Raised for a dataset that has no cleaning recipe."""
-
-
 def clean(df: DataFrame, recipe) -> DataFrame:
     """Apply a ``CleaningRecipe``: drop, unescape, then append parsed timestamps."""
     out = drop_columns(df, list(recipe.drop))
