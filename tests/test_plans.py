@@ -230,3 +230,39 @@ def test_present_files_follow_the_latest_event(spark):
     present = {(r.key, r.size) for r in objects.landed_files(events, "landing/itunes/", "txt").collect()}
     assert present == {("landing/itunes/b.txt", 0), ("landing/itunes/c.txt", 1),
                        ("landing/itunes/g.txt", 1)}
+
+
+LOOKUP_SCHEMA = ("lookup_id long, registration string, requested_at timestamp_ntz, attempt int, "
+                 "function_error string, payload string")
+
+
+def lookup(lid, payload, error=None, minute=0, registration="ab12cde"):
+    """One lookup response made up for the test (no real vehicle)."""
+    return (lid, registration, T0 + dt.timedelta(minutes=minute), 1, error, payload)
+
+
+def test_lookup_routing_on_odd_responses(spark):
+    body = '{"registrationNumber": "AB12CDE", "make": "M", "yearOfManufacture": %s, "colour": %s}'
+    rows = [
+        lookup(1, '{"statusCode": 200, "body": %s}' % (body % ('"2001"', '"RED"')), minute=1),
+        lookup(2, '{"statusCode": 200, "body": %s}' % (body % ("2004.0", "null")), minute=2),
+        lookup(3, '{"statusCode": "200", "body": {}}'),
+        lookup(4, '{"statusCode": 200, "body": []}'),
+        lookup(5, '{"statusCode": 200, "body": {"registrationNumber": null}}'),
+        lookup(6, '{"statusCode": 404, "body": {"message": "not found"}}'),
+        lookup(7, None, error="TooManyRequestsException"),
+        lookup(8, "[1, 2]"),
+        lookup(9, '{"statusCode": 200, "body": {"registrationNumber": "AB12CDE"', minute=3),
+    ]
+    parsed = vehicles.parse_lookups(spark.createDataFrame(rows, LOOKUP_SCHEMA))
+    reasons = {r.lookup_id: r.reason for r in parsed.collect()}
+    assert reasons == {1: None, 2: None, 3: "bad_payload", 4: "bad_body", 5: "bad_body",
+                       6: "status", 7: "function_error", 8: "bad_payload", 9: "bad_payload"}
+    store = vehicles.apply_to_store(parsed).collect()
+    assert [(r.registration, r.lookup_id, r.year_of_manufacture, r.colour) for r in store] == \
+        [("AB12CDE", 2, 2004, None)]
+    messages = {r.lookup_id: r.message for r in vehicles.success_messages(parsed).collect()}
+    assert messages[1].startswith("A 2001 RED M has been added to ")
+    assert messages[2].startswith("A 2004  M has been added to ")
+    failures = {r.lookup_id: (r.status_code, r.transient) for r in vehicles.failures(parsed).collect()}
+    assert failures[6] == (404, None) and failures[7] == (None, True) and failures[3] == (None, None)
