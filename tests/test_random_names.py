@@ -49,3 +49,37 @@ def test_names_and_checks_on_random_strings(spark):
         assert r.p == path_name(r.v), r.v
         assert (r.k1, r.k2, r.k3) == checks(r.v), r.v
         assert r.ok == all(checks(r.v)), r.v
+
+
+def python_parse(text: str):
+    import datetime as dt
+    shape = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?"
+    if not re.fullmatch(shape, text):
+        return None
+    for fmt in ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S",
+                "%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%dT%H:%M:%S.%f"):
+        try:
+            return dt.datetime.strptime(text, fmt)
+        except ValueError:
+            continue
+    return None
+
+
+def test_timestamps_on_random_strings(spark):
+    from tierline.functions.timestamps import parse_timestamp
+    rng = random.Random(5)
+
+    def two(hi: int) -> str:
+        return f"{rng.randint(0, hi):02d}"
+
+    values = []
+    for _ in range(2000):
+        text = f"{rng.choice(['0000', '0001', '1999', '2024', '2023', '9999'])}-{two(13)}-{two(32)}"
+        if rng.random() < 0.6:
+            text += rng.choice([" ", "T", "x"]) + f"{two(25)}:{two(61)}:{two(61)}"
+            if rng.random() < 0.3:
+                text += "." + "".join(rng.choice("0123456789") for _ in range(rng.randint(1, 6)))
+        values.append(text)
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    for r in df.select("v", parse_timestamp(F.col("v")).alias("t")).collect():
+        assert r.t == python_parse(r.v), r.v
