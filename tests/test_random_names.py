@@ -83,3 +83,37 @@ def test_timestamps_on_random_strings(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     for r in df.select("v", parse_timestamp(F.col("v")).alias("t")).collect():
         assert r.t == python_parse(r.v), r.v
+
+
+def python_bigint(value):
+    if isinstance(value, bool):
+        return None
+    if isinstance(value, int):
+        return value if -2 ** 63 <= value < 2 ** 63 else None
+    if isinstance(value, float):
+        return int(value) if value.is_integer() and abs(value) < 2 ** 63 else None
+    if isinstance(value, str) and re.fullmatch(r"[+-]?[0-9]+", value):
+        number = int(value)
+        return number if -2 ** 63 <= number < 2 ** 63 else None
+    return None
+
+
+def test_member_conversions_on_random_values(spark):
+    import json
+    from tierline.functions import json_values as J
+    rng = random.Random(3)
+    pool = [lambda: rng.randint(-10 ** 6, 10 ** 6), lambda: rng.randint(2 ** 62, 2 ** 64),
+            lambda: float(rng.randint(-99, 99)), lambda: rng.randint(-999, 999) / 8,
+            lambda: rng.choice(["", " 7", "+7", "-0", "007", "1e3", "x1", "12.0", str(rng.randint(0, 10 ** 9))]),
+            lambda: rng.choice([True, False, None]), lambda: {"n": 1}, lambda: [1]]
+    values = [rng.choice(pool)() for _ in range(1500)]
+    df = spark.createDataFrame([(json.dumps({"f": v}), i) for i, v in enumerate(values)], "p string, i int")
+    member = J.field(J.parse(F.col("p")), "f")
+    out = {r.i: (r.b, r.t) for r in df.select("i", J.to_bigint(member).alias("b"),
+                                                  J.to_text(member).alias("t")).collect()}
+    for i, v in enumerate(values):
+        assert out[i][0] == python_bigint(v), v
+        if isinstance(v, str):
+            assert out[i][1] == v
+        elif isinstance(v, bool) or (isinstance(v, int) and abs(v) < 2 ** 63) or v is None:
+            assert out[i][1] == (None if v is None else json.dumps(v)), v
