@@ -80,3 +80,29 @@ def test_store_stream_out_of_order_with_replays(spark, odd, scratch):
     batch_failures = failures(parse_lookups(distinct_lookups(lookups)))
     streamed_failures = read_failures(spark, fails).select(*batch_failures.columns)
     assert canonical(streamed_failures.collect()) == canonical(batch_failures.collect())
+
+
+def test_first_delivery_decides_within_and_across_batches(spark, scratch):
+    import datetime as dt
+    schema = ("event_id string, event_time timestamp_ntz, ingested_at timestamp_ntz, source string, "
+              "detail_type string, detail struct<version:string, bucket:struct<name:string>, "
+              "object:struct<key:string, size:bigint, etag:string, sequencer:string>, reason:string>")
+    t0 = dt.datetime(2024, 3, 1, 9, 0, 0)
+    key = ("0", ("b",), ("in/iTunes-2024-03-01.txt", 1, "e", "01"), None)
+
+    # Deliveries made up for the test: the first copy of event "e1" lost its detail.
+    def delivery(eid, minutes, detail):
+        return (eid, t0, t0 + dt.timedelta(minutes=minutes), "storage", "Object Created", detail)
+
+    source = os.path.join(scratch, "source")
+    sink, checkpoint = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    spark.createDataFrame([delivery("e1", 1, None), delivery("e1", 5, key), delivery("e2", 2, key)],
+                          schema).coalesce(1).write.parquet(os.path.join(source, "a"))
+    start_validation(spark, os.path.join(source, "a"), sink, checkpoint).awaitTermination()
+    first = {r.event_id: (r.key, r.failed_check) for r in read_verdicts(spark, sink).collect()}
+    assert first == {"e1": (None, "K1"), "e2": ("in/iTunes-2024-03-01.txt", None)}
+
+    spark.createDataFrame([delivery("e1", 60 * 24 * 3, key)], schema).coalesce(1) \
+        .write.mode("append").parquet(os.path.join(source, "a"))
+    start_validation(spark, os.path.join(source, "a"), sink, checkpoint).awaitTermination()
+    assert {r.event_id: (r.key, r.failed_check) for r in read_verdicts(spark, sink).collect()} == first
