@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tierline.session import new_work_dir
 
+ROWS_PER_TASK = 1_000_000
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
@@ -19,6 +21,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt(df: DataFrame, rows: int) -> DataFrame:
+    """Let a task handle up to a million of ``rows`` narrow rows, so that few rows do
+    not pay for a task and a file in every shuffle partition."""
+    return df.coalesce(rows // ROWS_PER_TASK + 1)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Return ``node`` and ``component`` (the least node it is connected to).
 
@@ -37,11 +45,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or state[0] == 0:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before = state
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m"))
-        larger = (both.join(least, "a").where("b > a")
-                  .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = stored(smaller.unionByName(least.withColumnRenamed("m", "b")).where("a <> b").distinct(), "links")
+        before, count = state, state[0]
+        both = dealt(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))), count)
+        least = dealt(both.groupBy("a").agg(F.min("b").alias("m")), count)
+        larger = dealt(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")), count)
+        least = dealt(larger.groupBy("a").agg(F.min("b").alias("m")), count)
+        smaller = dealt(larger.join(least, "a").where("b <> m"), count).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = stored(dealt(smaller.unionByName(least.withColumnRenamed("m", "b")).where("a <> b").distinct(), count), "links")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.batches import join_strings, map_slices, split_words, starts_of
-from tierline.llm.components import connected_components, stored
+from tierline.llm.components import connected_components, dealt, stored
 
 BITS = 64
 SEED = 42
@@ -105,7 +105,7 @@ def fingerprint_links(prints: DataFrame, *, distance: int = 2, most_in_bucket: i
     count = distance + 1
     placed = prints.select("fingerprint", F.posexplode(F.array(*_segments(F.col("fingerprint"), count))).alias("start", "segment"))
     buckets = placed.groupBy("start", "segment").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(placed.join(buckets, ["start", "segment"]), "segments")
+    members = stored(dealt(placed.join(buckets, ["start", "segment"]), count * prints.count()), "segments")
     small = members.where(F.col("n") <= most_in_bucket)
     pairs = (small.select("start", "segment", F.col("fingerprint").alias("a"))
              .join(small.select("start", "segment", F.col("fingerprint").alias("b")), ["start", "segment"])
@@ -131,7 +131,8 @@ def near_duplicate_groups(documents: DataFrame, *, shingle: int = 3, distance: i
     Repeated rows are returned as often as they come. Other columns are ignored.
     """
     rows = stored(fingerprints(documents, shingle=shingle), "fingerprints")
-    distinct = stored(rows.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "classes")
+    distinct = stored(dealt(rows.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("first")),
+                            rows.count()), "classes")
     links = fingerprint_links(distinct, distance=distance)
     name = lambda side: distinct.select(F.col("fingerprint").alias(side), F.col("first").alias(f"{side}_id"))
     tied = connected_components(links.join(name("a"), "a").join(name("b"), "b")
