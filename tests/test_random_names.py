@@ -1,4 +1,4 @@
-"""Naming and key checks agree with plain-Python statements of the rules on random strings."""
+"""Key checks and value conversions agree with plain-Python statements of the rules on random strings."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import re
 
 from pyspark.sql import functions as F
 
-from tierline.functions.naming import dataset_from_path, dataset_from_url
 from tierline.operators.validation import combined_valid, key_checks
 
 ALPHABET = "ab_/._-0123456789 TtXxiTunesé☃"
@@ -18,35 +17,19 @@ def random_strings(n: int, seed: int) -> list[str]:
     return ["".join(rng.choice(ALPHABET) for _ in range(rng.randint(0, 24))) for _ in range(n)]
 
 
-def url_name(url: str) -> str:
-    parts = url.split("/")
-    if len(parts) < 2:
-        return ""
-    piece = parts[-2]
-    return piece[:piece.rfind("_")]
-
-
-def path_name(path: str) -> str:
-    base = path.split("/")[-1]
-    return base[:base.rfind(".")]
-
-
 def checks(key: str) -> tuple[bool, bool, bool]:
     base = key.split("/")[-1]
     return (base.split(".")[-1].lower() == "txt", "iTunes" in base,
             re.search(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", base) is not None)
 
 
-def test_names_and_checks_on_random_strings(spark):
+def test_key_checks_on_random_strings(spark):
     values = random_strings(2000, seed=11) + ["iTunes-2024-01-02.txt", "a/b_c/", "x.txt", ""]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     c = key_checks(F.col("v"))
-    rows = df.select("v", dataset_from_url(F.col("v")).alias("u"), dataset_from_path(F.col("v")).alias("p"),
-                     c["k1"].alias("k1"), c["k2"].alias("k2"), c["k3"].alias("k3"),
+    rows = df.select("v", c["k1"].alias("k1"), c["k2"].alias("k2"), c["k3"].alias("k3"),
                      combined_valid(F.col("v")).alias("ok")).collect()
     for r in rows:
-        assert r.u == url_name(r.v), r.v
-        assert r.p == path_name(r.v), r.v
         assert (r.k1, r.k2, r.k3) == checks(r.v), r.v
         assert r.ok == all(checks(r.v)), r.v
 

@@ -134,7 +134,9 @@ def test_json_documents_and_a_python_predicate(spark, scratch):
     docs = read_json_documents(spark, base)
     assert [r.dataset for r in docs.collect()] == ["posts"]
     posts = bronze_from_snapshot(docs, "posts")
-    kept = filter_rows(posts, lambda row: re.match("post", row["post_type"]), ["post_type"])
+    kept = filter_rows(posts, lambda row: re.match("post", row["post_type"] or ""), ["post_type"])
     assert [r.ID for r in kept.collect()] == [1]
     assert "ArrowEvalPython" in kept._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(Exception, match="no_such_column"):
+        filter_rows(posts, lambda row: row["no_such_column"], ["post_type"]).count()
     assert read_json_documents(spark, os.path.join(scratch, "nothing-here")).count() == 0

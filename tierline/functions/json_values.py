@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A string of decimal digits, optionally signed, converts to a whole number.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,8 +22,16 @@ def _col(c: Column | str) -> Column:
 
 
 def parse(text: Column | str) -> Column:
-    """Parse JSON text to a VARIANT; NULL for SQL NULL or text that is not JSON."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text to a VARIANT; NULL for SQL NULL or text that is not JSON.
+
+    The parser stops after the first value and ignores what follows. So the text is
+    parsed as the only member of an object and as the only element of an array: text
+    after the value breaks at least one of the two.
+    """
+    text = _col(text)
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(element.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
 
 
 def _step(name: str) -> str:
@@ -182,7 +190,7 @@ def typed_sql(value: str, type_name: str, kind: str) -> str:
         return (f"CASE WHEN {k} = 'number' AND {d} = floor({d}) "
                 f"AND try_variant_get({v}, '$', 'bigint') IS NOT NULL "
                 f"THEN try_variant_get({v}, '$', 'bigint') "
-                f"WHEN {k} = 'string' AND {t} RLIKE '^[+-]?[0-9]+$' THEN try_cast({t} AS BIGINT) END")
+                f"WHEN {k} = 'string' AND {t} RLIKE '^[+-]?[0-9]+\\\\z' THEN try_cast({t} AS BIGINT) END")
     if type_name == "double":
         return f"CASE WHEN {k} = 'number' THEN try_variant_get({v}, '$', 'double') END"
     if type_name == "boolean":

@@ -27,8 +27,8 @@ def filter_rows(df: DataFrame, predicate: Callable[[dict], bool] | Column,
     """Keep the rows for which ``predicate`` is true.
 
     ``predicate`` is a Column (used as is) or a callable taking a dict of the
-    named ``columns`` and returning a truth value; a row where it raises or
-    returns a non-true value is dropped.
+    named ``columns`` and returning a truth value. An error it raises fails the
+    job, so a mistake in a rule cannot pass for an empty result.
     """
     if isinstance(predicate, Column):
         return df.where(predicate)
@@ -36,11 +36,6 @@ def filter_rows(df: DataFrame, predicate: Callable[[dict], bool] | Column,
 
     @F.pandas_udf(T.BooleanType())
     def keep(rows: pd.DataFrame) -> pd.Series:
-        def safe(record: dict) -> bool:
-            try:
-                return bool(predicate(record))
-            except Exception:
-                return False
-        return pd.Series([safe(r) for r in rows.to_dict("records")], dtype=bool)
+        return pd.Series([bool(predicate(record)) for record in rows.to_dict("records")], dtype=bool)
 
     return df.where(keep(F.struct(*[F.col(f"`{c}`") for c in names])))

@@ -49,18 +49,21 @@ def gold_post_statistics(spark: SparkSession, root: str) -> DataFrame:
     return gold_from_silver(posts, stats)
 
 
-def daily_views(gold: DataFrame) -> DataFrame:
-    """Views per post and view day from gold rows (sum of counts, and rows summed).
+def daily_views(posts: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Views per post and view day, for posts whose type begins with 'post'.
 
-    A hash aggregation combined map-side: a post drawing a large share of
-    the views costs one partial row per task before the shuffle.
+    Views are summed before posts are looked up, so a post sent twice counts its
+    views once, and a post drawing a large share of the views costs one row per
+    day and task in the shuffles.
     """
-    return (gold.groupBy("post_ID", "statistics_date")
-            .agg(F.sum("statistics_count").cast("bigint").alias("views"),
-                 F.count(F.lit(1)).cast("bigint").alias("rows"))
-            .select("post_ID", F.col("statistics_date").alias("view_date"), "views", "rows"))
+    known = posts.where(starts_with(F.col("post_type"), GOLD_POST_TYPE_PREFIX)).select(F.col("ID").alias("post_ID")).distinct()
+    views = (statistics.where(F.col("id").isNotNull())
+             .groupBy(F.col("id").alias("post_ID"), F.col("date_todate").alias("view_date"))
+             .agg(F.sum("count").cast("bigint").alias("views"), F.count(F.lit(1)).cast("bigint").alias("rows")))
+    return views.join(known, "post_ID", "left_semi")
 
 
 def post_daily_views(spark: SparkSession, root: str) -> DataFrame:
-    """The gold page views rolled up per post and day."""
-    return daily_views(gold_post_statistics(spark, root))
+    """Page views rolled up per post and day."""
+    return daily_views(read_table(spark, root, "posts"),
+                       clean_dataset("statistics_pages", read_table(spark, root, "statistics_pages")))

@@ -209,8 +209,7 @@ def fetch_records(spark: SparkSession, lists: DataFrame, run_id: int, timeout: f
     fetched = fetch_json(endpoints, timeout=timeout, transport=transport,
                          partitions=spark.sparkContext.defaultParallelism)
     records = fetched.select(
-        (F.lit(run_id).cast("bigint") * 1_000_000 + F.col("list_id") * 1_000 + F.col("position"))
-        .alias("response_id"),
+        F.xxhash64(F.lit(run_id).cast("bigint"), "list_id", "position").alias("response_id"),
         F.lit(run_id).cast("bigint").alias("run_id"), "position", "url",
         F.localtimestamp().alias("requested_at"), "status_code", "elapsed_ms", "payload", "error")
     return materialize(records)
@@ -221,15 +220,20 @@ class IngestResult:
     outcomes: DataFrame
     summary: DataFrame
     alerts: DataFrame
+    stopped: DataFrame | None = None
 
 
-def run_raw_ingest(spark: SparkSession, fetches: DataFrame, raw_path: str) -> IngestResult:
+def run_raw_ingest(spark: SparkSession, fetches: DataFrame, raw_path: str,
+                   lists: DataFrame | None = None) -> IngestResult:
     """Store the accepted payloads of a set of fetches in the raw layer and report.
 
     Each dataset's latest accepted payload replaces its previous raw copy
-    (other datasets keep theirs); a failed fetch never stops the others.
+    (other datasets keep theirs); a failed fetch never stops the others.  Given
+    the endpoint lists, the result also has an alert in ``stopped`` for each
+    list without endpoints, whose run ends before it fetches anything.
     """
     write_raw_payloads(snapshot_of(fetches), raw_path)
     outcomes = classify_fetches(fetches)
     summary = run_summary(outcomes)
-    return IngestResult(outcomes, summary, failure_alerts(summary))
+    return IngestResult(outcomes, summary, failure_alerts(summary),
+                        None if lists is None else empty_endpoint_alerts(lists))

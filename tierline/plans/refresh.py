@@ -28,8 +28,10 @@ from tierline.plans.wordpress import (BRONZE_SCHEMAS, DEFAULT_AS_OF, GOLD_PARTIT
                                       silver_statistics_pages_ruleset)
 from tierline.session import materialize, new_work_dir, run_concurrently
 from tierline.sources.sinks import read_raw_payloads, write_raw_payloads, write_table
+from tierline.sources.storage import committed_subdirs
 from tierline.sources.tables import read_recursive, read_table
 
+GOLD_INPUTS = ("posts", "statistics_pages")
 OUTCOME_COLUMNS = ["source", "layer", "item", "dataset", "ok", "reason"]
 
 
@@ -210,10 +212,20 @@ def run_quality_stage(spark: SparkSession, tables: dict[str, DataFrame], quality
     return run_concurrently({name: store(name) for name in outputs})
 
 
+def empty_table(spark: SparkSession, name: str, cleaned: bool) -> DataFrame:
+    """A bronze or cleaned table without rows, standing in for a dataset that failed."""
+    bronze = spark.createDataFrame([], ", ".join(f"`{column}` {kind}" for column, kind in BRONZE_SCHEMAS[name]))
+    return clean_dataset(name, bronze) if cleaned else bronze
+
+
 def run_gold_stage(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
-    """Gold from the stored silver posts and page views, stored and registered."""
-    posts = read_recursive(spark, f"{silver_root}/posts")
-    stats = read_recursive(spark, f"{silver_root}/statistics_pages")
+    """Gold from the stored silver posts and page views, stored and registered.
+
+    A dataset that no refresh has stored yet counts as an empty table.
+    """
+    stored = committed_subdirs(spark, silver_root)
+    posts, stats = (read_recursive(spark, f"{silver_root}/{name}") if name in stored
+                    else empty_table(spark, name, cleaned=True) for name in GOLD_INPUTS)
     gold = spark.read.parquet(write_table(gold_from_silver(posts, stats), f"{gold_root}/{GOLD_TABLE}"))
     register(spark, f"gold_{GOLD_TABLE}", gold)
     return gold
@@ -242,13 +254,13 @@ def run_full_refresh(spark: SparkSession, responses: DataFrame, lake: str,
         outcomes.append(_outcome(silver_report, "silver", F.col("dataset"), F.col("dataset")))
 
         stage = "quality"
-        tables = {f"bronze_{k}": v for k, v in bronze.items()}
+        tables = {f"bronze_{name}": empty_table(spark, name, cleaned=False) for name in GOLD_INPUTS}
+        tables.update({f"silver_{name}": empty_table(spark, name, cleaned=True) for name in GOLD_INPUTS})
+        tables.update({f"bronze_{k}": v for k, v in bronze.items()})
         tables.update({f"silver_{k}": v for k, v in silver.items()})
         quality = run_quality_stage(spark, tables, f"{lake}/quality", as_of)
 
         stage = "gold"
-        if "posts" not in silver or "statistics_pages" not in silver:
-            raise RefreshFailed("gold needs silver posts and statistics_pages")
         gold = run_gold_stage(spark, f"{lake}/silver", f"{lake}/gold")
         report_path = write_table(_union(outcomes).select(*OUTCOME_COLUMNS), f"{lake}/reports/outcomes")
         return RefreshResult(lake, gold, spark.read.parquet(report_path), quality)

@@ -1,30 +1,11 @@
--- Gold page views rolled up per post and view day.
-WITH g AS (
-WITH p AS (
-  SELECT *,
-    CASE WHEN regexp_full_match(post_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?')
-          AND substr(post_date, 1, 4) <> '0000'
-         THEN TRY_CAST(post_date AS TIMESTAMP) END AS post_date_todate
-  FROM posts
-), s AS (
-  SELECT *,
+-- Page views rolled up per post and view day; a repeated post row counts once.
+WITH s AS (
+  SELECT id, count,
     CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?')
           AND substr(date, 1, 4) <> '0000'
-         THEN TRY_CAST(date AS TIMESTAMP) END AS date_todate
+         THEN TRY_CAST(date AS TIMESTAMP) END AS view_date
   FROM statistics_pages
 )
-SELECT p.ID AS post_ID, p.post_title, p.post_status, p.post_parent, p.post_type,
-       p.post_date_todate AS post_date,
-       CAST(year(p.post_date_todate) AS BIGINT) AS post_date_year,
-       CAST(month(p.post_date_todate) AS BIGINT) AS post_date_month,
-       CAST(day(p.post_date_todate) AS BIGINT) AS post_date_day,
-       s.page_id AS statistics_id, s.date_todate AS statistics_date, s.count AS statistics_count,
-       CAST(year(s.date_todate) AS BIGINT) AS statistics_date_year,
-       CAST(month(s.date_todate) AS BIGINT) AS statistics_date_month,
-       CAST(day(s.date_todate) AS BIGINT) AS statistics_date_day
-FROM p JOIN s ON p.ID = s.id
-WHERE starts_with(p.post_type, 'post')
-)
-SELECT post_ID, statistics_date AS view_date, CAST(sum(statistics_count) AS BIGINT) AS views,
-  CAST(count(*) AS BIGINT) AS rows
-FROM g GROUP BY post_ID, statistics_date
+SELECT id AS post_ID, view_date, CAST(sum(count) AS BIGINT) AS views, CAST(count(*) AS BIGINT) AS rows
+FROM s WHERE id IN (SELECT ID FROM posts WHERE starts_with(post_type, 'post'))
+GROUP BY id, view_date

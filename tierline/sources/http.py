@@ -43,6 +43,8 @@ class FetchResult:
 def urllib_get(url: str, timeout: float) -> FetchResult:
     """GET ``url`` with the standard library; non-2xx statuses are results, not errors."""
     start = time.monotonic()
+    if not url.lower().startswith(("http://", "https://")):  # urllib would also read local files
+        return FetchResult(None, None, "ValueError: only http and https addresses are fetched", 0)
     try:
         with urllib.request.urlopen(url, timeout=timeout) as response:
             body = response.read().decode("utf-8", errors="replace")
