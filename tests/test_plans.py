@@ -147,6 +147,17 @@ def test_vehicle_enrichment_job_stores_every_output_and_replays(spark, odd, scra
     assert sorted(os.listdir(os.path.join(out, "store"))) == ["version=000000000000", "version=000000000001"]
 
 
+def test_a_second_enrichment_run_keeps_earlier_failures(spark, scratch):
+    # Lookups made up for the test; both fail.
+    schema = "lookup_id long, registration string, requested_at timestamp_ntz, attempt int, function_error string, payload string"
+    out, body = os.path.join(scratch, "vehicles"), '{"statusCode": 404}'
+    for lookup in (1, 2):
+        rows = [(lookup, "AB12", dt.datetime(2024, 1, lookup), 1, None, body)]
+        written = vehicles.run_vehicle_enrichment(spark, spark.createDataFrame(rows, schema), out)
+    assert sorted((r.lookup_id, r.reason, r.payload) for r in written["failures"].collect()) == [
+        (1, "status", body), (2, "status", body)]
+
+
 def test_refresh_alerts(spark, sf001):
     outcomes = refresh.refresh_outcomes(spark, sf001)
     alerts = {r.layer: (r.subject, r.message) for r in refresh.layer_alerts(outcomes).collect()}
