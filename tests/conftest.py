@@ -20,7 +20,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", "tierline-tests", shuffle_partitions=8)
+    session = build_session("local[*]", "tierline-tests", shuffle_partitions=8, extra={"spark.driver.memory": "6g"})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tierline-tests-"))
     yield session

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tierline.functions import json_values as J
 from tierline.functions.timestamps import parse_timestamp
+from tierline.plans.bronze import bronze_from_snapshot
 from tierline.plans.gold import daily_views
-from tierline.plans.raw import fetch_records, run_raw_ingest
+from tierline.plans.raw import classify_fetches, fetch_records, run_raw_ingest
 from tierline.plans.refresh import run_full_refresh
 from tierline.sources.http import FetchResult, urllib_get
 from tierline.sources.sinks import read_raw_payloads, write_table
@@ -20,10 +21,27 @@ from tierline.sources.sinks import read_raw_payloads, write_table
 
 @pytest.mark.parametrize("text, valid", [
     ('[{"a":1}]', True), (' [1] ', True), ("null", True), ('[{"a":1}] <br>Notice', False), ("[1]]", False),
+    ('{"a":1,"a":2}', True), ("{'a':1}", False), ("[NaN]", False), ('1],"v":[2', False), ('1},{"end":1', False), (" ", False),
     ('{"b":1}{"c":2}', False), ('{"b":1}}', False), ("1,2", False), ('1,"w":2', False), ("", False)])
 def test_text_after_a_json_value_is_rejected(spark, text, valid):
-    row = spark.createDataFrame([(text,)], "t string").select(J.parse("t").isNotNull().alias("ok")).first()
-    assert row.ok is valid
+    J.allow_repeated_keys(spark)
+    row = spark.createDataFrame([(text,)], "t string").select(J.is_json("t").alias("ok"), J.parse("t").isNotNull().alias("parsed")).first()
+    assert row.ok is valid and row.parsed is valid
+
+
+def test_a_document_above_the_variant_limit_keeps_all_elements(spark, scratch):
+    # 150 MB of records made up for the test; the last one repeats a key.
+    record = F.concat(F.lit('{"ID":1,"post_title":"'), F.repeat(F.lit("x"), 10_000), F.lit('"},'))
+    payload = F.concat(F.lit("["), F.repeat(record, 15_000 + F.col("id").cast("int")), F.lit('{"ID":2,"ID":3}]'))
+    path = os.path.join(scratch, "fetch")
+    spark.range(1).select(
+        F.lit(1).cast("long").alias("response_id"), F.lit(1).cast("long").alias("run_id"), F.lit(0).alias("position"),
+        F.lit("https://h/posts_v1/").alias("url"), F.localtimestamp().alias("requested_at"), F.lit(200).alias("status_code"),
+        payload.alias("payload")).write.parquet(path)
+    fetch = spark.read.parquet(path)
+    assert [(r.dataset, r.ok, r.reason) for r in classify_fetches(fetch).collect()] == [("posts", True, None)]
+    posts = bronze_from_snapshot(fetch.select(F.lit("posts").alias("dataset"), "payload"), "posts")
+    assert posts.groupBy("ID").count().orderBy("ID").collect() == [(1, 15_000), (3, 1)]
 
 
 def test_a_trailing_newline_is_no_date_and_no_number(spark):

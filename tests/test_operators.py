@@ -142,27 +142,28 @@ def test_failing_rows_lists_positions(spark):
     assert out == [(None, [1, 2])]
 
 
-def test_one_scan_for_many_single_table_rules(spark, tmp_path):
+def test_one_scan_for_many_rules_and_a_narrow_one_for_the_key(spark, tmp_path):
     path = str(tmp_path / "t")
     spark.createDataFrame([(i, i % 3) for i in range(20)], "a int, b int").write.parquet(path)
     df = spark.read.parquet(path)
-    rules = tuple([Q.IsComplete(i, column="a") for i in range(1, 30)] + [Q.IsPrimaryKey(30, column="a")])
-    plan = Q.evaluate(Q.Ruleset("t", rules), df, {})._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") == 1
+    rules = [Q.IsComplete(i, column="b") for i in range(1, 30)]
+    plan = lambda rules: Q.evaluate(Q.Ruleset("t", tuple(rules)), df, {})._jdf.queryExecution().executedPlan().toString()
+    assert plan(rules).count("FileScan parquet") == 1
+    both = plan(rules + [Q.IsPrimaryKey(30, column="a")])
+    assert both.count("FileScan parquet") == 2 and "ReadSchema: struct<a:int>" in both
 
 
-def test_split_hot_join_equals_the_plain_join(spark):
-    from tierline.operators.joins import split_hot_join
-    # One key holds most of the large side; NULL keys and a missing key included.
-    large = spark.createDataFrame([(7, i) for i in range(300)] + [(1, 1), (2, 2), (None, 3), (9, 4)],
+def test_salted_join_deals_out_frequent_and_null_keys(spark):
+    from tierline.operators.joins import salted_join
+    # One key holds most of the large side; many NULL keys and a missing key included.
+    large = spark.createDataFrame([(7, i) for i in range(300)] + [(None, i) for i in range(200)] + [(1, 1), (2, 2), (9, 4)],
                                   "lk int, v int")
     small = spark.createDataFrame([(7, "a"), (7, "b"), (1, "c"), (3, "d")], "sk int, w string")
-    for how in ("inner", "left"):
+    for how, rows in (("inner", 601), ("left", 803)):
         plain = large.join(small, large.lk == small.sk, how)
-        split = split_hot_join(large, small, "lk", "sk", how, hot_rows=100)
-        assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))
-        assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
-    assert split_hot_join(large, small, "lk", "sk", hot_rows=10_000).count() == 601
+        salted = salted_join(large, small, "lk", "sk", how)
+        assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))
+        assert salted.count() == rows
 
 
 def test_apply_mapping_selects_renames_and_casts(spark):

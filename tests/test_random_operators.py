@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tierline.operators.joins import split_hot_join
+from tierline.operators.joins import salted_join
 from tierline.operators.latest import latest_per_key
 
 
@@ -14,16 +14,16 @@ def skewed_keys(rng: random.Random, n: int) -> list:
             for _ in range(n)]
 
 
-def test_split_hot_join_matches_plain_join(spark):
+def test_salted_join_matches_plain_join(spark):
     rng = random.Random(21)
     large = spark.createDataFrame([(k, i) for i, k in enumerate(skewed_keys(rng, 3000))], "lk int, v int")
     small = spark.createDataFrame([(rng.choice([7, 7, None] + list(range(0, 50))), j) for j in range(80)],
                                   "sk int, w int")
     for how in ("inner", "left"):
         plain = sorted(map(tuple, large.join(small, large.lk == small.sk, how).collect()), key=repr)
-        for hot_rows in (50, 500, 10 ** 9):
-            split = split_hot_join(large, small, "lk", "sk", how, hot_rows=hot_rows)
-            assert sorted(map(tuple, split.collect()), key=repr) == plain
+        for salts in (1, 8):
+            salted = salted_join(large, small, "lk", "sk", how, salts=salts)
+            assert sorted(map(tuple, salted.collect()), key=repr) == plain
 
 
 def test_latest_per_key_matches_python(spark):

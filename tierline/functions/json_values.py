@@ -10,28 +10,52 @@ JSON kinds follow the JSON grammar: 'array', 'boolean', 'null', 'number',
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A string of decimal digits, optionally signed, converts to a whole number.
 SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+# Spark's JSON reader takes 'text' and NaN unless told otherwise.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse(text: Column | str) -> Column:
-    """Parse JSON text to a VARIANT; NULL for SQL NULL or text that is not JSON.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let VARIANT values take objects that repeat a key; the last value counts.
 
-    The parser stops after the first value and ignores what follows. So the text is
-    parsed as the only member of an object and as the only element of an array: text
-    after the value breaks at least one of the two.
+    Spark has this as a session setting only. Without it such an object is no VARIANT.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def is_json(text: Column | str) -> Column:
+    """True if the whole text is one JSON value, of any size; false otherwise and for NULL.
+
+    Spark's parsers stop after the first value and ignore what follows. So the text is
+    read as a member of an object, with another member behind it, and as the only element
+    of an array: text after the value breaks at least one of the two. Neither builds the value.
     """
     text = _col(text)
-    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(element.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), "end int", STRICT)
+    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.coalesce((element == 1) & (member["end"] == 1), F.lit(False))
+
+
+def parse(text: Column | str) -> Column:
+    """Parse JSON text to a VARIANT; NULL for SQL NULL, text that is not JSON, or a value
+    above the size limit of a VARIANT (see ``elements`` for long arrays)."""
+    return F.when(is_json(text), F.try_parse_json(_col(text)))
+
+
+def elements(text: Column | str) -> Column:
+    """Elements of a JSON array as ``array<variant>``; NULL for any other text.
+
+    Each element is a VARIANT of its own, so the array may exceed a VARIANT's size limit.
+    """
+    return F.when(is_json(text) & (text_kind(_col(text)) == "array"), F.from_json(_col(text), "array<variant>", STRICT))
 
 
 def _step(name: str) -> str:
@@ -75,16 +99,15 @@ def text_kind(text: Column) -> Column:
             .when(first.isin("t", "f"), F.lit("boolean")).otherwise(F.lit("number")))
 
 
-def text_is_falsy(text: Column, value: Column, k: Column) -> Column:
-    """Falsiness of valid JSON text with parsed ``value`` and text kind ``k``.
+def text_is_falsy(text: Column, k: Column) -> Column:
+    """Falsiness of valid JSON text of kind ``k``.
 
     Empty arrays and objects are recognised on the text, so a large document
-    is not walked.
+    is not walked; only single values are parsed.
     """
-    return (F.when(value.isNull(), F.lit(None).cast("boolean"))
-            .when(k == "array", text.rlike(r"^\s*\[\s*\]\s*$"))
+    return (F.when(k == "array", text.rlike(r"^\s*\[\s*\]\s*$"))
             .when(k == "object", text.rlike(r"^\s*\{\s*\}\s*$"))
-            .otherwise(is_falsy(value, k)))
+            .otherwise(is_falsy(F.try_parse_json(text), k)))
 
 
 def is_whole_number(value: Column, k: Column | None = None) -> Column:

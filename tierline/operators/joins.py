@@ -1,78 +1,32 @@
 """Equi-joins where a few keys of the large side hold a large share of its rows.
 
-A sort-merge join sends all rows of one key to one task.  When a key holds
-a large share of the large side (one landing post draws a tenth of all page
-views), that task does the work of many.  ``split_hot_join`` handles such
-keys separately:
-
-1. hot keys are the keys with at least ``hot_rows`` rows on the large side,
-   found by a count that is combined map-side (one row per key and task is
-   shuffled); their number is at most ``rows / hot_rows``;
-2. the small side's rows for the hot keys are counted; when they fit under
-   ``max_broadcast_rows`` they are broadcast and joined with the hot rows of
-   the large side where those rows already are, with no shuffle of the hot
-   rows at all;
-3. every other row goes through the ordinary join, which adaptive execution
-   plans (broadcast when small at run time, else sort-merge).
-
-If no key is hot, or the small side's hot rows are too many to broadcast,
-the ordinary join is used for everything.  Results equal the plain join.
+A sort-merge join sends all rows of one key to one task.  When a key holds a large
+share of the large side (one landing post draws a tenth of all page views), that task
+does the work of many.  ``salted_join`` deals the rows of every key over a fixed number
+of tasks and repeats the other side as often, so the plan is the same for every input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this many rows is split out of the shuffle.
-DEFAULT_HOT_ROWS = 2_000_000
-# Largest number of small-side rows broadcast for the hot keys.
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+#: Tasks that share the rows of one key; the small side is repeated as often.
+SALTS = 8
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int) -> list:
-    """Keys of ``df`` with at least ``hot_rows`` rows (NULL never counts)."""
-    counts = (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key"))
-              .agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= hot_rows))
-    return [r["_hot_key"] for r in counts.select("_hot_key").collect()]
+def salted_join(large: DataFrame, small: DataFrame, large_key: str, small_key: str,
+                how: str = "inner", salts: int = SALTS) -> DataFrame:
+    """``large JOIN small ON large_key = small_key``, every key dealt over ``salts`` tasks.
 
-
-def split_hot_join(large: DataFrame, small: DataFrame, large_key: str, small_key: str,
-                   how: str = "inner",
-                   project: Callable[[DataFrame], DataFrame] = lambda df: df,
-                   hot_rows: int = DEFAULT_HOT_ROWS,
-                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``project(large JOIN small ON large_key = small_key)``, hot keys split out.
-
-    ``how`` is 'inner' or 'left' (all rows of the large side kept).  The key
-    columns must be named distinctly on the two sides; ``project`` runs on
-    each joined part before the parts are united.
+    ``how`` is 'inner' or 'left' (all rows of the large side kept; those with a NULL key
+    are dealt out too).  Column names must differ between the sides.  A row's salt is a hash
+    of its values, so a repeated task deals its rows as before.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    condition = F.col(large_key) == F.col(small_key)
-    hot = hot_keys(large, large_key, hot_rows)
-    if hot:
-        small_hot = small.where(F.col(small_key).isin(hot))
-        if small_hot.count() <= max_broadcast_rows:
-            is_hot = F.col(large_key).isin(hot)
-            hot_part = large.where(is_hot).join(F.broadcast(small_hot), condition, how)
-            cold_large = large.where(~F.coalesce(is_hot, F.lit(False)))
-            cold_part = cold_large.join(small.where(~F.col(small_key).isin(hot)), condition, how)
-            return project(hot_part).unionByName(project(cold_part))
-    return project(large.join(small, condition, how))
-
-
-# Largest number of rows a key set may have to be broadcast by ``broadcast_if_small``.
-DEFAULT_BROADCAST_LIMIT_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_LIMIT_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The rows are counted, so pass a materialized (checkpointed or stored)
-    DataFrame; the count is the size check a broadcast needs.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    values = [F.col(f"`{name}`") for name in large.columns]
+    dealt = large.withColumn("_salt", F.pmod(F.xxhash64(*values), F.lit(salts)).cast("int"))
+    repeated = small.withColumn("_small_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    same = (F.col(f"`{large_key}`") == F.col(f"`{small_key}`")) & (F.col("_salt") == F.col("_small_salt"))
+    return dealt.join(repeated, same, how).drop("_salt", "_small_salt")

@@ -2,8 +2,8 @@
 
 A ruleset is a list of rule objects.  ``evaluate`` compiles every single-table
 metric of a ruleset into ONE aggregation over the table (its reference table
-for row-count matching rides in the same scan through a tagged union), and
-each referential-integrity rule into a join of two pre-aggregated key sets.
+for row-count matching rides in the same scan through a tagged union), each
+primary-key rule into a distinct count of that column alone, and each referential-integrity rule into a join of two pre-aggregated key sets.
 The scan count therefore does not grow with the number of rules.
 
 Semantics:
@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.operators.joins import split_hot_join
+from tierline.operators.joins import salted_join
 
 RESULT_COLUMNS = ["position", "rule", "column_name", "metric", "passed"]
 
@@ -197,17 +197,15 @@ def with_reference_flags(df: DataFrame, rules: tuple[Rule, ...] | list[Rule],
                          tables: dict[str, DataFrame]) -> DataFrame:
     """Add a boolean flag per referential rule: the row's value is a parent key.
 
-    A left join against the parent's distinct keys.  Child values holding a
-    large share of the rows are joined against a broadcast of their parent
-    keys where they lie (``tierline.operators.joins``); the rest is planned
-    by adaptive execution.
+    A left join against the parent's distinct keys, in which the rows of a frequent
+    child value, or of NULL, are dealt over several tasks (``tierline.operators.joins``).
     """
     for rule in rules:
         if isinstance(rule, ReferentialIntegrity):
             keys = (tables[rule.parent].select(_c(rule.parent_column).alias(rule.flag + "_k"))
                     .where(F.col(rule.flag + "_k").isNotNull()).distinct()
                     .withColumn(rule.flag, F.lit(True)))
-            df = split_hot_join(df, keys, rule.column, rule.flag + "_k", "left").drop(rule.flag + "_k")
+            df = salted_join(df, keys, rule.column, rule.flag + "_k", "left").drop(rule.flag + "_k")
     return df
 
 
@@ -225,6 +223,7 @@ def evaluate(ruleset: Ruleset, table: DataFrame, tables: dict[str, DataFrame]) -
         ref = tables[rule.reference].select(F.lit(i + 1).alias("_side"))
         tagged = tagged.unionByName(ref, allowMissingColumns=True)
 
+    distinct = []
     aggs = [F.count_if(side).alias("rows")]
     for i, rule in enumerate(match_rules):
         aggs.append(F.count_if(F.col("_side") == i + 1).alias(f"ref_{rule.position}"))
@@ -232,11 +231,16 @@ def evaluate(ruleset: Ruleset, table: DataFrame, tables: dict[str, DataFrame]) -
         if rule.column is not None and rule.column not in present:
             continue
         if isinstance(rule, IsPrimaryKey):
-            aggs.append(F.count_distinct(F.when(side, _c(rule.column))).alias(f"distinct_{rule.position}"))
+            distinct.append(table.agg(F.count_distinct(_c(rule.column)).alias(f"distinct_{rule.position}")))
             aggs.append(F.count_if(side & _c(rule.column).isNull()).alias(f"nulls_{rule.position}"))
         elif rule.row_level and not isinstance(rule, ReferentialIntegrity):
             aggs.append(F.count_if(side & rule.row_ok()).alias(f"ok_{rule.position}"))
     stats = tagged.agg(*aggs)
+    # Distinct keys are counted apart: their shuffle then carries the key alone.
+    for count in distinct:
+        stats = stats.unionByName(count, allowMissingColumns=True)
+    if distinct:
+        stats = stats.agg(*[F.max(name).alias(name) for name in stats.columns])
 
     rows = F.col("rows")
     results = []

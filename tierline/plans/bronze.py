@@ -27,7 +27,8 @@ def with_elements(snapshot: DataFrame) -> DataFrame:
 
     Parsed once into its own column; later projections reference it.
     """
-    return with_columns_once(snapshot, {"_elements": J.as_array(J.parse(F.col("payload")))})
+    J.allow_repeated_keys(snapshot.sparkSession)
+    return with_columns_once(snapshot, {"_elements": J.elements("payload")})
 
 
 def elements_are_table() -> Column:
@@ -133,7 +134,7 @@ def raw_to_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 def _bronze_query(dataset: str):
     def query(spark: SparkSession, root: str) -> DataFrame:
-        snapshot = materialize(snapshot_of(read_table(spark, root, "api_responses")))
+        snapshot = materialize(snapshot_of(read_table(spark, root, "api_responses")).where(F.col("dataset") == dataset))
         return bronze_from_snapshot(snapshot, dataset)
     query.__name__ = f"bronze_{dataset}_from_payload"
     query.__doc__ = f"Bronze {dataset} table typed from the latest raw {dataset} payload."

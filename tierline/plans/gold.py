@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators.columns import starts_with
-from tierline.operators.joins import DEFAULT_HOT_ROWS, split_hot_join
+from tierline.operators.joins import salted_join
 from tierline.plans.silver import clean_dataset
 from tierline.plans.wordpress import GOLD_MAPPING, GOLD_POST_TYPE_PREFIX
 from tierline.sources.tables import read_table
@@ -17,29 +17,22 @@ POST_COLUMNS = ("ID", "post_title", "post_status", "post_parent", "post_type", "
 STATISTICS_COLUMNS = ("page_id", "date_todate", "count", "id", "date_year", "date_month", "date_day")
 
 
-def gold_from_silver(posts: DataFrame, statistics: DataFrame,
-                     hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def gold_from_silver(posts: DataFrame, statistics: DataFrame) -> DataFrame:
     """Join silver posts to silver page views on ``posts.ID = statistics.id``.
 
     Inner equi-join: NULL ids never match and repeated rows on either side
     multiply.  The post-type prefix filter is a ``startswith`` on the posts
     side, so Parquet receives it as a pushed filter below the join, and only
-    the mapped columns are read.  Posts that draw at least ``hot_rows`` views
-    (a landing page can hold a large share of them) are joined against a
-    broadcast of their few post rows, so their views never pass through one
-    shuffle task; the remaining rows take the ordinary join, planned by
-    adaptive execution (see ``tierline.operators.joins``).
+    the mapped columns are read.  A landing page can draw a large share of the
+    views, so the views of each post are dealt over several tasks
+    (see ``tierline.operators.joins``).
     """
     p = posts.where(starts_with(F.col("post_type"), GOLD_POST_TYPE_PREFIX))
     p = p.select(*[F.col(f"`{c}`").alias(f"p_{c}") for c in POST_COLUMNS])
     s = statistics.where(F.col("id").isNotNull())
     s = s.select(*[F.col(f"`{c}`").alias(f"s_{c}") for c in STATISTICS_COLUMNS])
-
-    def mapped(joined: DataFrame) -> DataFrame:
-        return joined.select(*[F.col(src.replace(".", "_", 1)).cast(t).alias(dst)
-                               for src, dst, t in GOLD_MAPPING])
-
-    return split_hot_join(s, p, "s_id", "p_ID", "inner", mapped, hot_rows=hot_rows)
+    return salted_join(s, p, "s_id", "p_ID").select(
+        *[F.col(src.replace(".", "_", 1)).cast(t).alias(dst) for src, dst, t in GOLD_MAPPING])
 
 
 def gold_post_statistics(spark: SparkSession, root: str) -> DataFrame:

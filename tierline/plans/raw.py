@@ -17,10 +17,9 @@ from tierline.functions import json_values as J
 from tierline.functions.messages import failure_body, failure_subject, job_name
 from tierline.functions.naming import dataset_from_url, is_blank
 from tierline.functions.text import split_list
-from tierline.operators.joins import broadcast_if_small
 from tierline.operators.projection import spread, with_columns_once
 from tierline.plans.wordpress import SOURCE
-from tierline.session import materialize
+from tierline.session import materialize, stored
 from tierline.sources.http import fetch_json, urllib_get
 from tierline.sources.sinks import write_raw_payloads
 from tierline.sources.tables import read_table
@@ -31,18 +30,17 @@ RAW_JOB = job_name(SOURCE, "raw")
 def with_fetch_reason(responses: DataFrame) -> DataFrame:
     """Add dataset and the first failing check of each fetch (NULL when accepted).
 
-    The payload is parsed once into a column (validity) and its top-level
-    kind is read from the text's first character, so a large document is
-    walked by the parser only.
+    Only payloads of successful fetches are checked. A payload's top-level kind is read
+    from its first character, so a large document is walked by the JSON check only.
     """
     staged = with_columns_once(spread(responses).withColumn("dataset", dataset_from_url(F.col("url"))),
-                               {"_v": J.parse(F.col("payload")),
+                               {"_valid": (F.col("status_code") == 200) & J.is_json("payload"),
                                 "_k": J.text_kind(F.col("payload"))})
     reason = (F.when(is_blank(F.coalesce(F.col("dataset"), F.lit(""))), F.lit("no_name"))
               .when(F.coalesce(F.col("status_code") != 200, F.lit(True)), F.lit("http_status"))
-              .when(F.col("_v").isNull(), F.lit("bad_json"))
-              .when(J.text_is_falsy(F.col("payload"), F.col("_v"), F.col("_k")), F.lit("empty_payload")))
-    return with_columns_once(staged, {"reason": reason}).drop("_v", "_k")
+              .when(~F.col("_valid"), F.lit("bad_json"))
+              .when(J.text_is_falsy(F.col("payload"), F.col("_k")), F.lit("empty_payload")))
+    return with_columns_once(staged, {"reason": reason}).drop("_valid", "_k")
 
 
 def classify_fetches(responses: DataFrame) -> DataFrame:
@@ -79,8 +77,8 @@ def snapshot_of(responses: DataFrame) -> DataFrame:
     (run start, run_id, position).  It is chosen over narrow key columns by a
     ``max`` aggregation (map-side combined, so a dataset fetched in every run
     costs one row per task).  The winners (one row per dataset name) are
-    checkpointed and, when their count is small, broadcast, so fetching the
-    winning payloads reads the responses once without shuffling any payload.
+    stored, so Spark knows their size in bytes and broadcasts them within its own
+    limit; fetching the winning payloads then shuffles none of them.
     """
     accepted = classify_fetches(responses).where("ok")
     ranked = accepted.join(run_starts(responses), "run_id")
@@ -89,7 +87,7 @@ def snapshot_of(responses: DataFrame) -> DataFrame:
                .select("dataset", F.col("w.run_id").alias("run_id"),
                        F.col("w.position").alias("position"),
                        F.col("w.response_id").alias("response_id")))
-    winners = broadcast_if_small(materialize(winners))
+    winners = stored(winners, "winners")
     payloads = responses.select("response_id", "payload")
     return (payloads.join(winners, "response_id")
             .select("dataset", "run_id", "position", "response_id", "payload"))
@@ -162,9 +160,10 @@ def payload_fields(fetches: DataFrame) -> DataFrame:
     Input has response_id, dataset and payload.  Output has one row per
     (response, element, field) with the field's JSON kind.
     """
+    J.allow_repeated_keys(fetches.sparkSession)
     elements = fetches.select(
         "response_id", "dataset",
-        F.explode(J.as_array(J.parse(F.col("payload")))).alias("element"))
+        F.explode(J.elements("payload")).alias("element"))
     members = elements.select("response_id", "dataset",
                               F.explode(J.as_object(F.col("element"))).alias("field", "value"))
     return members.select("response_id", "dataset", "field", J.kind(F.col("value")).alias("kind"))

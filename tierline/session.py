@@ -57,6 +57,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tierline/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df, purpose: str):
+    """Write ``df`` to the shared work folder and read it back.
+
+    Later steps then neither repeat the work behind it nor depend on the executors
+    that did it, and the planner knows its size.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Cut a DataFrame's lineage with a reliable checkpoint in the shared folder.
 
