@@ -56,6 +56,12 @@ def windows(words: np.ndarray, length: int) -> np.ndarray:
         words[half:half + size] if length % 2 else np.uint64(0))
 
 
+def unmarked(free: np.ndarray, length: int) -> np.ndarray:
+    """Whether each window of ``length`` words is wholly free."""
+    total = starts_of(free)
+    return total[length:] - total[:-length] == length
+
+
 def greedy_tiles(text: np.ndarray, item: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Common passages of two word sequences as (start in text, start in item, words).
 
@@ -73,9 +79,10 @@ def greedy_tiles(text: np.ndarray, item: np.ndarray, least: int) -> list[tuple[i
     length = min(len(text), len(item))
     while length >= least:
         in_text, in_item = windows(text, length), windows(item, length)
-        places = np.flatnonzero(np.isin(in_text, in_item))
+        open_item = np.flatnonzero(unmarked(free_item, length))
+        places = np.flatnonzero(np.isin(in_text, in_item[open_item]) & unmarked(free_text, length))
         by_hash: dict[int, list[int]] = {}
-        for j, value in enumerate(in_item.tolist()):
+        for j, value in zip(open_item.tolist(), in_item[open_item].tolist()):
             by_hash.setdefault(value, []).append(j)
         pairs = [(i, j) for i, value in zip(places.tolist(), in_text[places].tolist()) for j in by_hash[value]]
         while pairs:
@@ -110,7 +117,7 @@ class BenchmarkIndex:
     def build(cls, items: pa.Table, least: int) -> BenchmarkIndex:
         hashed, counts = plain_words(items.column("text").combine_chunks())
         words = np.split(hashed, starts_of(counts)[1:-1]) if len(counts) else []
-        grams = [np.unique(windows(item, least)) for item in words]
+        grams = [windows(item, least) for item in words]  # a repeated seed counts each time
         seeds = np.concatenate([*grams, np.zeros(0, np.uint64)])
         owner = np.repeat(np.arange(len(words)), [len(gram) for gram in grams]).astype(np.int64)
         order = np.argsort(seeds, kind="stable")
@@ -133,7 +140,7 @@ class BenchmarkIndex:
             first, last = np.searchsorted(self.seeds, found), np.searchsorted(self.seeds, found, side="right")
             shared = np.bincount(np.concatenate([self.seed_items[a:b] for a, b in zip(first, last)]))
             for item in np.flatnonzero(shared):
-                # Each seed covers at most ``least`` words that no other seed covers.
+                # Each occurrence of a seed in the item covers at most ``least`` of its words.
                 if shared[item] * self.least >= least_coverage * len(self.words[item]):
                     tiles = greedy_tiles(words[edges[at]:edges[at + 1]], self.words[item], self.least)
                     if sum(size for *_, size in tiles) >= least_coverage * len(self.words[item]):
