@@ -42,6 +42,10 @@ def test_a_document_above_the_variant_limit_keeps_all_elements(spark, scratch):
     assert [(r.dataset, r.ok, r.reason) for r in classify_fetches(fetch).collect()] == [("posts", True, None)]
     posts = bronze_from_snapshot(fetch.select(F.lit("posts").alias("dataset"), "payload"), "posts")
     assert posts.groupBy("ID").count().orderBy("ID").collect() == [(1, 15_000), (3, 1)]
+    lake = os.path.join(scratch, "lake")
+    run_full_refresh(spark, fetch, lake)
+    stored = spark.read.parquet(f"{lake}/bronze/posts")
+    assert stored.groupBy("ID").count().orderBy("ID").collect() == [(1, 15_000), (3, 1)]
 
 
 def test_a_trailing_newline_is_no_date_and_no_number(spark):
