@@ -97,8 +97,8 @@ def fingerprint_links(prints: DataFrame, *, distance: int = 2, most_in_bucket: i
     Fingerprints that share a segment with more than ``most_in_bucket`` others are not
     compared in pairs: two of them that differ in at most 2 bits both lie within one
     bit of some third value, so each is listed under its 65 values within one bit and
-    those under one value are tied to the least of them. The segment index is exact
-    either way.
+    those under one value are tied to the least of them. For a distance of 1 they are
+    looked up among their one-bit neighbours. The segment index is exact either way.
     """
     if not 0 <= distance <= 2:
         raise ValueError("distances of 0 to 2 bits are supported")
@@ -112,13 +112,18 @@ def fingerprint_links(prints: DataFrame, *, distance: int = 2, most_in_bucket: i
              .where("a < b").where(_chain(F.col("a").bitwiseXOR(F.col("b")), count, distance))
              .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance).select("a", "b"))
     flips = [F.lit(0).cast("long"), *[F.lit((1 << bit) - (1 << 64 if bit == 63 else 0)) for bit in range(BITS)]]
-    crowded = (members.where(F.col("n") > most_in_bucket).select("fingerprint").distinct()
-               .select("fingerprint", F.explode(F.array(*flips)).alias("flip"))
-               .groupBy(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("middle"))
+    crowded = members.where(F.col("n") > most_in_bucket).select("fingerprint").distinct()
+    near = (crowded.select("fingerprint", F.explode(F.array(*flips)).alias("flip"))
+            .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("middle")))
+    if distance < 2:  # at distance 0 no two distinct fingerprints are linked
+        direct = (near.join(crowded.select(F.col("fingerprint").alias("middle")), "middle").where("fingerprint < middle")
+                  .select(F.col("fingerprint").alias("a"), F.col("middle").alias("b")))
+        return pairs.unionByName(direct) if distance else pairs
+    crowded = (near.groupBy("middle")
                .agg(F.collect_list("fingerprint").alias("near"))  # at most 65, one for each flip
                .where(F.size("near") > 1)
                .select(F.array_min("near").alias("a"), F.explode("near").alias("b")).where("a <> b"))
-    return pairs.unionByName(crowded) if distance == 2 else pairs
+    return pairs.unionByName(crowded)
 
 
 def near_duplicate_groups(documents: DataFrame, *, shingle: int = 3, distance: int = 2) -> DataFrame:
