@@ -66,17 +66,32 @@ def letter_grams(texts: pa.Array, size: int = 4) -> tuple[np.ndarray, np.ndarray
     return grams[inside], counts
 
 
+def _sample(known: DataFrame, most_texts: int) -> DataFrame:
+    """Ids of at most ``most_texts`` rows, dealt evenly over the languages."""
+    sizes = sorted((row["n"], row["lang"]) for row in known.groupBy("lang").agg(F.count("*").alias("n")).collect())
+    left, excess = most_texts, [F.lit(""), F.lit(0.0)]
+    for done, (size, lang) in enumerate(sizes):
+        share = min(size, left / (len(sizes) - done))
+        left -= share
+        excess += [F.lit(lang), F.lit(size / share if size > share else 0.0)] if lang else []
+    # Rows of a language that fits come first, those of others by their place in its share.
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / F.lit(2.0 ** 63)
+    order = place * F.coalesce(F.create_map(*excess)[F.col("lang")], F.lit(0.0))
+    return known.select("doc_id", order.alias("order")).orderBy("order", "doc_id").limit(most_texts).select("doc_id").distinct()
+
+
 def fit_languages(labelled: DataFrame, *, most_texts: int = 6_000, slots: int = 1 << 20,
                   least_texts: int = 3, least_ratio: float = 0.25) -> LanguageFilter:
     """Build the filter from ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    At most ``most_texts`` rows with a language are used, those whose hashed
-    ``doc_id`` is least. An n-gram belongs to a language if at least
+    At most ``most_texts`` rows with a language are used. Every language has an equal
+    share of them, and what small languages leave goes to the others; within a language
+    the rows whose hashed ``doc_id`` is least are taken. An n-gram belongs to a language if at least
     ``least_texts`` of its texts hold it and its share of those texts is at least
     ``least_ratio`` of the highest share among all languages. Up to 64 languages.
     """
     known = labelled.where("lang is not null").select("doc_id", "lang", "text")
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts).distinct()
+    chosen = _sample(known, most_texts)
 
     def make():
         def grams(batch: pa.RecordBatch) -> pa.RecordBatch:
