@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import (decontamination, html_text, language, line_dedup, masked_lm, near_duplicates, packing, repetition,
-                          secret_scan, toxicity)
+from tierline.llm import (bucket_digest, decontamination, fill_in_middle, html_text, language, line_dedup, masked_lm,
+                          near_duplicates, packing, repetition, secret_scan, toxicity, whitening)
+from tierline.llm.components import stored
+from tierline.llm.row_order import with_next
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,3 +91,54 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the lines removed that occur, or nearly occur, earlier."""
     return line_dedup.drop_repeated_lines(_table(spark, root, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, and how alike it is to an edited copy and to the next document.
+
+    The edited copy has its second half replaced by the beginning of the next document.
+    """
+    documents = _table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    marked = with_next(documents.withColumn("mark", bucket_digest.fingerprint(F.col("text"))), "doc_id", ["text", "mark"])
+    size = F.length("text")
+    half = F.floor(size / 2).cast("int")
+    edited = (marked.withColumns({"n_chars": size.cast("long"), "edited": F.concat(F.left("text", size - half), F.left("next.text", half))})
+              .withColumn("edited_mark", bucket_digest.fingerprint(F.col("edited"))))
+    return edited.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                         F.lower(F.hex("mark")).alias("fingerprint"), F.lower(F.hex("edited_mark")).alias("edited_fingerprint"),
+                         bucket_digest.likeness(F.col("mark"), F.col("edited_mark")).alias("near_edited"),
+                         bucket_digest.likeness(F.col("mark"), F.col("next.mark")).alias("near_next"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first sixteen whitened components of every embedding, one row for each.
+
+    Embeddings are measured in steps of 1/64. Equal ones count once in the covariance. Those
+    that are null, hold a null or infinite entry, or are not as long as most are left out.
+    """
+    usable = F.forall("embedding", lambda entry: entry.isNotNull() & ~F.isnan(entry) & (F.abs(entry) < float("inf")))
+    steps = F.transform("embedding", lambda entry: (F.floor(entry.cast("double") * 64) + 1_000_000).cast("long"))
+    rows = _table(spark, root, "embeddings").where(F.coalesce(usable, F.lit(False))).select("vec_id", steps.alias("steps"))
+    distinct = stored(rows.select(F.col("steps").alias("vector")).distinct(), "distinct-embeddings")
+    common = distinct.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    size = common["size"] if common else 0
+    rows = rows.where(F.size("steps") == size)
+    model = whitening.fit_whitening(distinct.where(F.size("vector") == size), size)
+    n = F.lit(model.n).cast("long")
+    sums = F.array(*[F.lit(int(total)).cast("long") for total in model.sums]).cast("array<long>")
+    apart = F.zip_with("steps", sums, lambda step, total: (n * step - total) * (n * step - total))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, square: total + square)
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    return (rows.select("vec_id", deviation.alias("deviation"), whitening.whitened(F.col("steps"), model).alias("whitened"))
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).cast("int").alias("component"), n.alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is cut and rearranged for fill-in-the-middle training."""
+    moved = fill_in_middle.fill_in_middle(_table(spark, root, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return moved.select("doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+                        digest(F.col("output")).alias("output_sha256"),
+                        digest(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
