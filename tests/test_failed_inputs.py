@@ -22,11 +22,13 @@ from tierline.sources.sinks import read_raw_payloads, write_table
 @pytest.mark.parametrize("text, valid", [
     ('[{"a":1}]', True), (' [1] ', True), ("null", True), ('[{"a":1}] <br>Notice', False), ("[1]]", False),
     ('{"a":1,"a":2}', True), ("{'a':1}", False), ("[NaN]", False), ('1],"v":[2', False), ('1},{"end":1', False), (" ", False),
-    ('{"b":1}{"c":2}', False), ('{"b":1}}', False), ("1,2", False), ('1,"w":2', False), ("", False)])
+    ('{"b":1}{"c":2}', False), ("[{5:1}]", False), ("[1 2]", False), ("[01]", False), ("[-]", False), ("[1.]", False),
+    ('[1],["end"]] x', False), ('["#",-1.5E+3,"a\\\\"]', True), ("-0", True), ("+1", False), ('{"a":[1,{"b":2}],"#":"#1"}', True), ('{"b":1}}', False), ("1,2", False), ('1,"w":2', False), ("", False)])
 def test_text_after_a_json_value_is_rejected(spark, text, valid):
     J.allow_repeated_keys(spark)
-    row = spark.createDataFrame([(text,)], "t string").select(J.is_json("t").alias("ok"), J.parse("t").isNotNull().alias("parsed")).first()
-    assert row.ok is valid and row.parsed is valid
+    row = spark.createDataFrame([(text,)], "t string").select(J.is_json("t").alias("ok"), J.parse("t").isNotNull().alias("parsed"),
+                                                              J.elements("t").isNotNull().alias("array")).first()
+    assert row.ok is valid and row.parsed is valid and row.array is (valid and text.strip().startswith("["))
 
 
 def test_a_document_above_the_variant_limit_keeps_all_elements(spark, scratch):

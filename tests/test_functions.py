@@ -106,7 +106,10 @@ def test_json_kinds_and_falsiness(spark, text, kind, falsy):
 
 @pytest.mark.parametrize("member, as_bigint, as_text", [
     ('7', 7, "7"), ('"55283"', 55283, "55283"), ('"-3"', -3, "-3"), ('"+4"', 4, "+4"),
-    ('" 5"', None, " 5"), ('"5.0"', None, "5.0"), ('2.0', 2, "2"), ('2.5', None, "2.5"),
+    ('" 5"', None, " 5"), ('"5.0"', None, "5.0"), ('2.0', 2, "2.0"), ('2.50', None, "2.50"),
+    ('1e5', 100000, "1e5"), ('-0.0', 0, "-0.0"), ('1e-30', None, "1e-30"), ('9007199254740993', 9007199254740993, "9007199254740993"),
+    ('"#5"', None, "#5"), ('"##"', None, "##"), ('"#"', None, "#"), (r'"\"#1"', None, '"#1'), (r'"a\\"', None, "a\\"),
+    ('[2.0, "#3", {"#k": 1e2, "q": "\\"#4"}]', None, '[2.0,"#3",{"#k":1e2,"q":"\\"#4"}]'),
     ('true', None, "true"), ('null', None, None), ('"abc"', None, "abc"),
     ('{"x": 1}', None, '{"x":1}'), ('99999999999999999999', None, "99999999999999999999"),
 ])

@@ -118,13 +118,14 @@ def test_referential_integrity_threshold(spark):
     assert res.metric == pytest.approx(0.8) and not res.passed
 
 
-def test_empty_table_passes_all_but_row_count(spark):
+def test_empty_table_fails_rules_about_counts_and_references(spark):
     rules = [Q.ColumnCount(1, expected=1), Q.RowCount(2), Q.RowCountMatch(3, reference="ref"),
-             Q.IsPrimaryKey(4, column="k"), Q.IsComplete(5, column="k")]
+             Q.IsPrimaryKey(4, column="k"), Q.IsComplete(5, column="k"),
+             Q.ReferentialIntegrity(6, column="k", parent="ref", parent_column="k"), Q.ColumnCount(7, expected=2)]
     ref = spark.createDataFrame([], "k int")
     res = rule_result(spark, rules, [], "k int", {"ref": ref})
-    assert [res[p].passed for p in range(1, 6)] == [True, False, True, True, True]
-    assert res[3].metric is None
+    assert [res[p].passed for p in range(1, 8)] == [True, False, False, True, True, False, False]
+    assert res[3].metric is None and res[6].metric is None
 
 
 def test_row_count_match_and_missing_column(spark):

@@ -12,7 +12,8 @@ Semantics:
   (row and column counts), a ratio (row-count match) or the distinct share
   of a key (primary key);
 * NULL fails every bound and never matches a parent key;
-* an empty table passes every rule except the row-count rule;
+* an empty table passes the rules about its rows and keys; row counts, their match (0/0)
+  and references have nothing to show and fail;
 * results are advisory: evaluating never raises on a failed rule.
 """
 
@@ -250,7 +251,7 @@ def evaluate(ruleset: Ruleset, table: DataFrame, tables: dict[str, DataFrame]) -
         missing = rule.column is not None and rule.column not in present
         metric, passed = _metric(rule, rows, len(table.columns), missing)
         passed = F.when(F.lit(missing), F.lit(False)).when(
-            (rows == 0) & F.lit(not isinstance(rule, RowCount)), F.lit(True)).otherwise(
+            (rows == 0) & F.lit(rule.row_level or isinstance(rule, IsPrimaryKey)), F.lit(True)).otherwise(
             F.coalesce(passed, F.lit(False)))
         results.append(F.struct(F.lit(rule.position).alias("position"),
                                 F.lit(rule.text()).alias("rule"),
@@ -273,7 +274,7 @@ def evaluate(ruleset: Ruleset, table: DataFrame, tables: dict[str, DataFrame]) -
             part = counts.select(
                 F.lit(rule.position).alias("position"), F.lit(rule.text()).alias("rule"),
                 F.lit(rule.column).alias("column_name"), ratio.alias("metric"),
-                (F.col("rows") == 0) | F.coalesce(ratio >= rule.threshold, F.lit(False)))
+                F.coalesce(ratio >= rule.threshold, F.lit(False)))
             part = part.toDF(*RESULT_COLUMNS)
         out = part if out is None else out.unionByName(part)
     return out.select(*RESULT_COLUMNS)

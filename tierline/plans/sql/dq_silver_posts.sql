@@ -35,5 +35,5 @@ WITH s AS (
     (27, 'post_modified_day', c27)) AS t(p, c, v)
 )
 SELECT CAST(position AS INTEGER) AS position, column_name, CAST(metric AS DOUBLE) AS metric,
-  CASE WHEN position = 2 THEN ok ELSE (n = 0 OR ok) END AS passed
+  CASE WHEN position <= 3 THEN coalesce(ok, false) ELSE (n = 0 OR ok) END AS passed
 FROM r

@@ -29,5 +29,5 @@ WITH s AS (
     (18, 'date_month', c18), (19, 'date_day', c19), (20, 'date_day', c20)) AS t(p, c, v)
 )
 SELECT CAST(position AS INTEGER) AS position, column_name, CAST(metric AS DOUBLE) AS metric,
-  CASE WHEN position = 2 THEN ok ELSE (n = 0 OR coalesce(ok, false)) END AS passed
+  CASE WHEN position IN (1, 2, 3, 12) THEN coalesce(ok, false) ELSE (n = 0 OR coalesce(ok, false)) END AS passed
 FROM r
