@@ -41,5 +41,6 @@ def with_next(rows: DataFrame, key: str, columns: list[str], name: str = "next")
     places = F.when(F.col("_at").isin(firsts), F.array("_range", before)).otherwise(F.array("_range"))
     placed = placed.select(*rows.columns, "_at", F.posexplode(places).alias("_guest", "_range"))
     order = Window.partitionBy("_range").orderBy("_guest", "_at", *columns)
-    return (placed.withColumn(name, F.lead(F.struct(*columns)).over(order)).where("_guest = 0")
+    following = F.struct(*[F.lead(column).over(order).alias(column) for column in columns])
+    return (placed.withColumn(name, following).where("_guest = 0")
             .drop("_at", "_guest", "_range"))
