@@ -88,11 +88,12 @@ def field_types_by_dataset(snapshot: DataFrame) -> dict[str, dict[str, str]]:
 
 
 def typed_records(records: DataFrame, declared: list[tuple[str, str]] | None,
-                  keep_extra: bool, extra: dict[str, str] | None = None) -> DataFrame:
+                  keep_extra: bool, extra: dict[str, str] | None = None,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Project elements onto typed columns: declared first, then extras by name.
 
     ``extra`` (field -> type) may be passed when already known; otherwise it
-    is computed from the records.
+    is computed from the records.  ``keep`` names further columns to return.
     """
     columns = list(declared or [])
     if keep_extra or declared is None:
@@ -101,7 +102,7 @@ def typed_records(records: DataFrame, declared: list[tuple[str, str]] | None,
         columns += [(name, extra[name]) for name in sorted(extra) if name not in known]
     members = J.with_members(records, "element", {str(i): (name,) for i, (name, _) in enumerate(columns)})
     return members.select(*[F.expr(J.typed_sql(f"_j_{i}", t, f"_j_{i}_kind")).cast(t).alias(name)
-                            for i, (name, t) in enumerate(columns)])
+                            for i, (name, t) in enumerate(columns)], *keep)
 
 
 def bronze_from_snapshot(snapshot: DataFrame, dataset: str,
