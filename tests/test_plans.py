@@ -144,7 +144,7 @@ def test_vehicle_enrichment_job_stores_every_output_and_replays(spark, odd, scra
     assert first["items"].count() == first["store"].count()
     second = vehicles.run_vehicle_enrichment(spark, lookups, out)
     assert canonical(second["store"].collect()) == store
-    assert sorted(os.listdir(os.path.join(out, "store"))) == ["version=000000000000", "version=000000000001"]
+    assert vehicles.keyed_vehicles(spark, os.path.join(out, "store")).versions() == [0, 1]
 
 
 def test_a_second_enrichment_run_keeps_earlier_failures(spark, scratch):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import canonical
 from tierline.plans.objects import object_key_validation
 from tierline.plans.vehicles import apply_to_store, distinct_lookups, failures, parse_lookups
+from tierline.streaming.landing_monitor import read_monitor, start_monitor
 from tierline.streaming.object_events import read_verdicts, start_validation
 from tierline.streaming.vehicle_store import current_store, read_failures, start_store_stream
 
@@ -106,3 +107,33 @@ def test_first_delivery_decides_within_and_across_batches(spark, scratch):
         .write.mode("append").parquet(os.path.join(source, "a"))
     start_validation(spark, os.path.join(source, "a"), sink, checkpoint).awaitTermination()
     assert {r.event_id: (r.key, r.failed_check) for r in read_verdicts(spark, sink).collect()} == first
+
+
+def test_monitor_corrects_earlier_days_and_survives_restarts(spark, scratch):
+    import datetime as dt
+    schema = ("event_id string, event_time timestamp_ntz, ingested_at timestamp_ntz, source string, detail_type string, "
+              "detail struct<version:string, bucket:struct<name:string>, object:struct<key:string, size:bigint>>")
+    day = lambda n, hour=9: dt.datetime(2024, 3, n, hour)
+
+    # Deliveries made up for the test.
+    def delivery(eid, happened, arrived, key="in/iTunes-2024-03-01.txt", size=10, kind="Object Created", bucket="b"):
+        return (eid, happened, arrived, "storage", kind, None if key is None else ("0", (bucket,), (key, size)))
+
+    batches = [
+        [delivery("e1", day(1), day(1, 10)), delivery("e2", day(1), day(1, 11), "in/x.csv"), delivery("e3", day(2), day(2), size=None),
+         delivery("e4", day(1), day(4), "in/y.csv", 7), delivery("d", day(1), day(1), kind="Object Deleted")],
+        [delivery("e1", day(1), day(5), "in/other.csv"),  # redelivered with another content: nothing changes
+         delivery("e4", day(2), day(2, 10), size=3),  # an earlier delivery that arrives later decides
+         delivery("e5", day(1), day(6), size=5), delivery("e6", day(3), day(3), None)],
+    ]
+    source, sink, checkpoint = (os.path.join(scratch, name) for name in ("source", "sink", "ckpt"))
+    expected = [
+        {("b", 1): (3, 1, 2, 10, 1), ("b", 2): (1, 1, 0, 0, 0)},
+        {("b", 1): (3, 2, 1, 15, 1), ("b", 2): (2, 2, 0, 3, 0), (None, 3): (1, 0, 1, 0, 0)},
+    ]
+    for rows, figures in zip(batches, expected):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        for _ in range(2):  # the second start finds nothing new
+            start_monitor(spark, source, sink, checkpoint).awaitTermination()
+            found = {(r.bucket, r.day.day): (r.created, r.accepted, r.rejected, r.accepted_bytes, r.late) for r in read_monitor(spark, sink).collect()}
+            assert found == figures

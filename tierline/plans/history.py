@@ -67,8 +67,7 @@ def run_accumulated_refresh(spark: SparkSession, responses: DataFrame, lake: str
     for dataset in ("posts", "statistics_pages"):
         store = lasting_store(spark, lake, dataset)
         store.merge(sightings(responses, dataset, store.keys[0], starts).drop("requested_at"))
-        rows = store.read()
-        tables.append(empty_table(spark, dataset, cleaned=True) if rows is None else clean_dataset(dataset, rows.drop("seen")))
+        tables.append(clean_dataset(dataset, store.read(otherwise=empty_table(spark, dataset, cleaned=False)).drop("seen")))
     return spark.read.parquet(write_table(gold_from_silver(*tables), f"{lake}/gold/{GOLD_TABLE}"))
 
 

@@ -1,33 +1,28 @@
 """Keep the vehicle store current as lookup responses arrive.
 
 Each micro-batch reduces its successful lookups to the latest per
-registration, merges them with the previous store snapshot (an older lookup
-never replaces a newer one) and writes the result as a new snapshot version
-named after the batch id (see ``tierline.sources.snapshots``).  A replayed batch recomputes from the version
-before it and overwrites its own version, so restarts neither lose nor repeat
-updates.  Failed lookups of the batch go to a failure folder of the same
-batch id.
-
-Each batch rewrites the store; at very large store sizes a table format with
-MERGE (or bucketing the store by registration) would bound that cost.
+registration and merges them into the keyed store (an older lookup never
+replaces a newer one), as a new version named after the batch id (see
+``tierline.sources.keyed_store``).  Only the buckets that the batch touches are
+rewritten.  A replayed batch builds on the version before it and replaces its own, so
+restarts neither lose nor repeat updates.  Failed lookups of the batch go to a
+failure folder of the same batch id.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierline.operators.latest import upsert_latest
-from tierline.plans.vehicles import apply_to_store, distinct_lookups, failures, parse_lookups
+from tierline.plans.vehicles import apply_to_store, distinct_lookups, failures, keyed_vehicles, parse_lookups
 from tierline.session import new_work_dir
 from tierline.sources.sinks import write_table
-from tierline.sources.snapshots import current_version, version_name
 from tierline.sources.tables import table_path
 
-def current_store(spark: SparkSession, store: str, before: int | None = None) -> DataFrame | None:
-    """Latest committed store snapshot (optionally older than batch ``before``)."""
-    return current_version(spark, store, before)
+
+def current_store(spark: SparkSession, store: str) -> DataFrame | None:
+    """Latest complete version of the store; None before the first batch."""
+    return keyed_vehicles(spark, store).read()
 
 
 def read_failures(spark: SparkSession, failures_path: str) -> DataFrame:
@@ -44,10 +39,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str
     """
     parsed = parse_lookups(batch).persist()
     try:
-        updates = apply_to_store(parsed)
-        previous = current_store(spark, store, before=batch_id)
-        merged = upsert_latest(previous, updates, ["registration"], ["requested_at", "lookup_id"])
-        write_table(merged, f"{store}/{version_name(batch_id)}")
+        keyed_vehicles(spark, store).merge(apply_to_store(parsed), version=batch_id)
         failed = distinct_lookups(failures(parsed))
         write_table(failed, f"{failures_path}/batch={batch_id}")
     finally:
@@ -74,8 +66,5 @@ def vehicle_store_stream(spark: SparkSession, root: str) -> DataFrame:
     query = start_store_stream(spark, root, f"{work}/store", f"{work}/failures",
                                f"{work}/checkpoint", glob="vehicle_lookups.parquet")
     query.awaitTermination()
-    store = current_store(spark, f"{work}/store")
-    if store is None:
-        return apply_to_store(parse_lookups(spark.read.parquet(table_path(root, "vehicle_lookups"))
-                                            .where(F.lit(False))))
-    return store
+    nothing = spark.read.parquet(table_path(root, "vehicle_lookups")).where("false")
+    return keyed_vehicles(spark, f"{work}/store").read(otherwise=apply_to_store(parse_lookups(nothing)))
