@@ -9,7 +9,7 @@ import random
 import pytest
 
 from tests.compare import canonical
-from tierline.plans import configured, history
+from tierline.plans import configured, file_ingest, history
 from tierline.sources.keyed_store import KeyedStore
 
 FETCH = "response_id long, run_id long, position int, url string, requested_at timestamp_ntz, status_code int, payload string"
@@ -154,3 +154,23 @@ def test_a_batch_that_runs_again_replaces_its_version(spark, store):
     assert sorted(map(tuple, store.read().collect())) == [("a", 1, 0, "x"), ("b", 1, 0, "y")]
     store.merge(rows_of(spark, []), version=2)
     assert store.read().count() == 2 and store.versions() == [0, 1, 2]
+
+
+def test_file_ingest_finds_new_changed_and_removed_files_once(spark, scratch):
+    schema = ("event_id string, event_time timestamp_ntz, ingested_at timestamp_ntz, detail_type string, "
+              "detail struct<bucket:struct<name:string>, object:struct<key:string, size:bigint, sequencer:string>>")
+    name = "in/iTunes-2025-01-01.txt"
+    # Events made up for the test: (day, hour, created or not, size, key).
+    happened = [(1, 8, True, 5, name), (1, 9, True, 6, name), (2, 9, False, None, name), (3, 8, False, None, name), (4, 8, True, 6, name),
+                (5, 8, False, None, name), (5, 9, True, 6, name), (6, 8, True, 6, "in/other.csv")]
+    events = spark.createDataFrame(
+        [(str(i), at(day).replace(hour=hour), at(day), "Object Created" if created else "Object Deleted", (("b",), (key, size, None)))
+         for i, (day, hour, created, size, key) in enumerate(happened)], schema)
+    expected = [(1, "new", 6, 9), (2, "removed", None, None), (4, "new", 6, 8), (5, "changed", 6, 9)]
+
+    def found(table):
+        return sorted((r.run_day.day, r.change, r.size, r.last_modified and r.last_modified.hour) for r in table.collect())
+
+    assert found(file_ingest.run_file_ingest(spark, events, f"{scratch}/whole")) == expected
+    parts = [file_ingest.run_file_ingest(spark, events.where(f"event_time < '2025-01-0{day}'"), f"{scratch}/parts") for day in (3, 5, 5, 9, 9)]
+    assert [found(part) for part in parts] == [expected[:2], expected[2:3], [], expected[3:], []]

@@ -173,3 +173,19 @@ def test_apply_mapping_selects_renames_and_casts(spark):
     out = apply_mapping(df, [Mapping("a", "id", "bigint"), Mapping("c", "value", "int")])
     assert out.dtypes == [("id", "bigint"), ("value", "int")]
     assert tuple(out.first()) == (7, 1)
+
+
+def test_frequent_keys_get_tasks_by_their_share_and_rare_keys_none(spark):
+    from tierline.operators.joins import frequent_keys
+    rows = [(7,)] * 1000 + [(None,)] * 500 + [(i,) for i in range(100, 8600)]
+    found = {r.key: r.tasks for r in frequent_keys(spark.createDataFrame(rows, "k long"), "k").collect()}
+    assert found == {7: 13, None: 7}  # a tenth of the rows is shared by more than eight tasks
+
+
+@pytest.mark.parametrize("keys, kind", [
+    ([1, 2, 2, None, 32768, 32769, 0, -1, -32768, -32769], "long"), ([5, 5, 5], "int"), ([1, 2 ** 62, -2 ** 62, 1], "long"),
+    (["a", "A", "a", None, ""], "string"), ([], "long"), ([None, None], "long"), (list(range(70_000)) + [3], "int")])
+def test_key_counts_with_and_without_bitmaps(spark, keys, kind):
+    from tierline.operators.distinct import key_counts
+    row = key_counts(spark.createDataFrame([(k,) for k in keys], f"k {kind}"), "k").first()
+    assert tuple(row) == (len(keys), keys.count(None), len(set(keys) - {None}))

@@ -21,8 +21,8 @@ def test_salted_join_matches_plain_join(spark):
                                   "sk int, w int")
     for how in ("inner", "left"):
         plain = sorted(map(tuple, large.join(small, large.lk == small.sk, how).collect()), key=repr)
-        for salts in (1, 8):
-            salted = salted_join(large, small, "lk", "sk", how, salts=salts)
+        for parts in (1, 8, 128):
+            salted = salted_join(large, small, "lk", "sk", how, parts=parts)
             assert sorted(map(tuple, salted.collect()), key=repr) == plain
 
 

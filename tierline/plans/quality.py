@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators import quality as Q
+from tierline.operators.distinct import key_counts
 from tierline.plans.silver import SILVER_DATASETS, clean_dataset
 from tierline.plans.wordpress import (DEFAULT_AS_OF, silver_posts_ruleset,
                                       silver_statistics_pages_ruleset)
@@ -93,9 +94,7 @@ def dq_statistics_failing_rows(spark: SparkSession, root: str,
 
 def primary_key_profile(name: str, df: DataFrame, column: str) -> DataFrame:
     """rows, nulls and distinct non-NULL values of one key column, and the verdict."""
-    c = F.col(f"`{column}`")
-    stats = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(c.isNull()).alias("nulls"),
-                   F.count_distinct(c).alias("distinct_values"))
+    stats = key_counts(df, column)
     return stats.select(
         F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
         F.col("rows").cast("bigint").alias("rows"), F.col("nulls").cast("bigint").alias("nulls"),
