@@ -32,9 +32,7 @@ def repetition_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.FactorizationMachine:
     """Train on the labelled documents that are not held out."""
-    labels = _table(spark, root, "labels").where("toxic is not null").select("doc_id", "toxic")
-    texts = _table(spark, root, "documents").select("doc_id", "text")
-    return toxicity.fit_toxicity(texts.join(labels, "doc_id").where(~_held_out()))
+    return toxicity.fit_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels").where(~_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tierline.llm.batches import hash_strings, map_slices, split_words, starts_of, sum_by_group
+from tierline.llm.components import stored
 
 #: Hashed terms: whole words, and the beginnings of longer words, which inflected
 #: and compound words share.
@@ -62,16 +63,46 @@ def hashed_terms(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np
     return terms & ((1 << bits) - 1), np.log1p(times), np.bincount(terms >> bits, minlength=len(counts))
 
 
+def terms_in_pairs(terms: np.ndarray, counts: np.ndarray, toxic: np.ndarray, neutral: np.ndarray, *, least_texts: int,
+                   least_evidence: float = 6.0, most_terms: int = 2048) -> np.ndarray:
+    """Those of the ``neutral`` terms that tell toxic texts from others only together with another one.
+
+    Pairs are counted among the ``most_terms`` neutral terms that most toxic texts hold. Many
+    pairs are tried, so a pair needs more evidence than a single term.
+    """
+    owner = np.repeat(np.arange(len(counts)), counts)
+    with_toxic = np.bincount(terms[toxic[owner]], minlength=len(neutral)) * neutral
+    tried = np.sort(np.argsort(-with_toxic, kind="stable")[:most_terms])
+    tried = tried[with_toxic[tried] >= least_texts]
+    at = np.full(len(neutral), -1)
+    at[tried] = np.arange(len(tried))
+    held, edges, together = at[terms], starts_of(counts), []
+    for rows in (np.flatnonzero(toxic), np.flatnonzero(~toxic)):
+        total = np.zeros((len(tried), len(tried)), np.float32)
+        for part in np.array_split(rows, len(rows) // 1000 + 1):
+            table = np.zeros((len(part), len(tried)), np.float32)
+            for row, text in enumerate(part):
+                found = held[edges[text]:edges[text + 1]]
+                table[row, found[found >= 0]] = 1
+            total += table.T @ table
+        together.append(total)
+    sizes = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
+    overall = (together[0] + together[1] + 1) / (sum(sizes) + 2)
+    evidence = np.abs(together[0] / sizes[0] - together[1] / sizes[1]) / np.sqrt(overall * (1 - overall) * (1 / sizes[0] + 1 / sizes[1]))
+    np.fill_diagonal(evidence, 0)
+    return tried[(evidence >= least_evidence).any(1)]
+
+
 def train(terms: np.ndarray, values: np.ndarray, counts: np.ndarray, labels: np.ndarray, *, bits: int,
-          factors: int = 4, epochs: int = 12, rate: float = 0.1, decay: float = 2e-3, batch: int = 64,
+          factors: int = 4, epochs: int = 24, rate: float = 0.1, decay: float = 2e-3, batch: int = 64,
           least_texts: int = 5, least_evidence: float = 3.0) -> FactorizationMachine:
     """Fit a factorization machine by AdaGrad on the logistic loss.
 
     Terms are left out if fewer than ``least_texts`` texts hold them, or if the
     shares of toxic and other texts that hold them differ by less than
     ``least_evidence`` standard errors: the many neutral terms of a long text would
-    otherwise drown a single insult. The rarer class is weighted up to at most
-    three times the other.
+    otherwise drown a single insult. Neutral terms that matter in pairs stay. The rarer
+    class is weighted up to at most three times the other.
     """
     random = np.random.default_rng(7)
     toxic = np.repeat(labels == 1, counts)
@@ -81,7 +112,10 @@ def train(terms: np.ndarray, values: np.ndarray, counts: np.ndarray, labels: np.
     overall = (with_toxic + with_other + 1) / (n_toxic + n_other + 2)
     spread = np.sqrt(overall * (1 - overall) * (1 / n_toxic + 1 / n_other))
     evidence = np.abs(with_toxic / n_toxic - with_other / n_other) / spread
-    used = ((with_toxic + with_other >= least_texts) & (evidence >= least_evidence))[terms]
+    common = with_toxic + with_other >= least_texts
+    chosen = common & (evidence >= least_evidence)
+    chosen[terms_in_pairs(terms, counts, labels == 1, common & ~chosen, least_texts=least_texts)] = True
+    used = chosen[terms]
     owner = np.repeat(np.arange(len(counts)), counts)[used]
     names, terms = np.unique(terms[used], return_inverse=True)
     values, counts = values[used], np.bincount(owner, minlength=len(counts))
@@ -117,13 +151,16 @@ def train(terms: np.ndarray, values: np.ndarray, counts: np.ndarray, labels: np.
     return FactorizationMachine(float(bias), all_weights, all_vectors)
 
 
-def fit_toxicity(labelled: DataFrame, *, most_texts: int = 12_000, bits: int = 18) -> FactorizationMachine:
-    """Train on ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
+def fit_toxicity(documents: DataFrame, labels: DataFrame, *, most_texts: int = 12_000, bits: int = 18) -> FactorizationMachine:
+    """Train on the ``text`` of documents and the ``toxic`` mark (0 or 1) that ``labels`` gives their ``doc_id``.
 
-    At most ``most_texts`` rows are used, those whose hashed ``doc_id`` is least;
-    only their hashed terms reach the driver. Rows without a label are ignored.
+    At most ``most_texts`` ids are used, those whose hash is least. They are chosen before any
+    text is read, so texts are not shuffled, and only hashed terms reach the driver. Ids without a
+    mark or a document are ignored. Of rows that repeat an id, one counts.
     """
-    sample = (labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("long").alias("toxic")))
+    marked = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
+              .join(documents.select("doc_id").distinct(), "doc_id", "left_semi"))
+    chosen = stored(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts), "labelled-sample")
 
     def make():
         def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -134,9 +171,10 @@ def fit_toxicity(labelled: DataFrame, *, most_texts: int = 12_000, bits: int = 1
                  pa.ListArray.from_arrays(edges, pa.array(values.astype(np.float32)))], ["doc_id", "toxic", "terms", "x"])
         return hashed
 
-    chosen = sample.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts).distinct()
-    rows = (map_slices(sample.join(F.broadcast(chosen), "doc_id"), "text", make,
-                       "doc_id long, toxic long, terms array<int>, x array<float>").toArrow().sort_by("doc_id"))
+    # The sample has a fixed number of rows, so a broadcast is safe.
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = (map_slices(texts, "text", make, "doc_id long, toxic long, terms array<int>, x array<float>")
+            .groupBy("doc_id").agg(F.min(F.struct("toxic", "terms", "x")).alias("row")).select("doc_id", "row.*").toArrow().sort_by("doc_id"))
     lists = rows.column("terms").combine_chunks()
     return train(lists.flatten().to_numpy().astype(np.int64), rows.column("x").combine_chunks().flatten().to_numpy().astype(np.float64),
                  pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64), rows.column("toxic").to_numpy(), bits=bits)
