@@ -1,0 +1,25 @@
+"""Drop most rows that a join would not match before they are shuffled."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Words of 64 bits in the largest filter: 16 MB.
+MOST_WORDS = 1 << 20
+
+
+def likely_in(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose long ``column`` is in the only column of ``wanted``, and a few others.
+
+    The wanted values set bits in words that every task gets. At most a million words are
+    sent, so the broadcast is bounded; with very many wanted values more other rows pass,
+    which the join that follows removes.
+    """
+    value = wanted.columns[0]
+    words = min(MOST_WORDS, 1 << max(6, (wanted.count() // 8).bit_length()))
+    place = lambda name: F.xxhash64(F.col(name))
+    word, bit = (lambda name: F.pmod(place(name), F.lit(words))), (lambda name: F.shiftrightunsigned(place(name), 58).cast("int"))
+    bits = wanted.groupBy(word(value).alias("_word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64(`{value}`), 58) as int))")).alias("_bits"))
+    marked = df.withColumn("_at", word(column)).join(F.broadcast(bits), F.col("_at") == F.col("_word"))
+    return marked.where(F.expr(f"shiftrightunsigned(_bits, cast(shiftrightunsigned(xxhash64(`{column}`), 58) as int)) & 1L = 1L")).drop("_at", "_word", "_bits")
