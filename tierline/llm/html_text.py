@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,10 +35,15 @@ BLOCK = frozenset("""address article aside blockquote body br caption center dd
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol option p pre section summary table tbody td tfoot th thead
 tr ul""".split())
 #: Words in a class, id or role that mark menus, adverts, notices, forms and comments.
-MARKS = re.compile(r"""(?:^|[^a-z])(?:ads?|adverts?|advertisements?|adsense|adbox|banner|breadcrumbs?|captcha|comments?|commentlist|
+NAMED = r"""(?:ads?|adverts?|advertisements?|adsense|adbox|banner|breadcrumbs?|captcha|comments?|commentlist|
     complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|
     popup|promo|promoted|promotion|related|replies|respond|search|share|sharing|sidebar|signup|skip-link|social|sponsored|
-    sponsor|subscribe|toolbar|widget|hidden)(?:$|[^a-z])""", re.VERBOSE)
+    sponsor|subscribe|toolbar|widget|hidden)"""
+MARKS = re.compile(rf"(?:^|[^a-z]){NAMED}(?:$|[^a-z])", re.VERBOSE)
+WHOLE_MARKS = re.compile(rf"(?:^|\s){NAMED}(?:$|\s)", re.VERBOSE)
+#: Elements of running text. Inside an article only a whole name, not a part of one, makes them extras.
+TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre figcaption caption span em strong b i a".split())
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MARKUP = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
                     re.VERBOSE | re.IGNORECASE | re.DOTALL)
@@ -52,20 +58,40 @@ def _is_extra(tag: str, rest: str, in_article: bool) -> bool:
         return True
     if not rest or tag in ("html", "body", "article", "main") and not HIDDEN.search(rest):
         return tag == "article" and any(MARKS.search("".join(m).lower()) for m in NAMES.findall(rest))
-    return bool(HIDDEN.search(rest)) or any(MARKS.search("".join(m).lower()) for m in NAMES.findall(rest))
+    marks = WHOLE_MARKS if in_article and tag in TEXT else MARKS
+    return bool(HIDDEN.search(rest)) or any(marks.search("".join(m).lower()) for m in NAMES.findall(rest))
+
+
+def closing_marks(marks: list[re.Match]) -> list[int]:
+    """For each opening tag the number of the tag that closes it; -1 if an outer element ends first."""
+    ends, tags, opened, count = [-1] * len(marks), [(mark["tag"] or "").lower() for mark in marks], [], Counter()
+    for at, (mark, tag) in enumerate(zip(marks, tags)):
+        if not tag or tag in VOID or mark["rest"].endswith("/"):
+            continue
+        if not mark["close"]:
+            opened.append(at)
+            count[tag] += 1
+        elif count[tag]:
+            while tags[inner := opened.pop()] != tag:
+                count[tags[inner]] -= 1
+            count[tag] -= 1
+            ends[inner] = at
+    return ends
 
 
 def page_blocks(source: str) -> list[tuple[str, float, bool]]:
     """Text, link density and 'inside an article element' of each block in order.
 
     Comments, scripts and elements outside the article by tag or name are left out
-    with all they hold; if such an element is never closed, only its tag is.
+    with all they hold. If such an element is never closed, only its text up to the next
+    block is, since what follows may be the article.
     """
     marks = list(MARKUP.finditer(source))
+    ends = closing_marks(marks)
     blocks: list[tuple[str, float, bool]] = []
     pieces: list[str] = []
     linked = article = link = 0
-    unclosed: set[str] = set()
+    dropping = False
 
     def finish() -> None:
         nonlocal linked
@@ -79,7 +105,7 @@ def page_blocks(source: str) -> list[tuple[str, float, bool]]:
     while at < len(marks):
         mark = marks[at]
         plain = source[position:mark.start()]
-        if plain:
+        if plain and not dropping:
             pieces.append(plain)
             linked += len(plain.strip()) if link else 0
         position, at = mark.end(), at + 1
@@ -87,32 +113,33 @@ def page_blocks(source: str) -> list[tuple[str, float, bool]]:
         if not tag:
             continue
         opens = not mark["close"]
-        if opens and tag not in unclosed and not mark["rest"].endswith("/") and _is_extra(tag, mark["rest"], article > 0):
-            depth, end = 1, at
-            while end < len(marks) and depth:
-                if (marks[end]["tag"] or "").lower() == tag:
-                    depth += -1 if marks[end]["close"] else 1
-                end += 1
-            if depth == 0:
-                finish()
-                position, at = marks[end - 1].end(), end
-                continue
-            unclosed.add(tag)
         if tag in BLOCK:
             finish()
+            dropping = False
+        if opens and tag not in VOID and not mark["rest"].endswith("/") and _is_extra(tag, mark["rest"], article > 0):
+            end = ends[at - 1]
+            if end >= 0:
+                finish()
+                position, at = marks[end].end(), end + 1
+                continue
+            dropping = tag in BLOCK
         if tag in ("article", "main"):
             article = max(0, article + (1 if opens else -1))
         elif tag == "a":
             link = int(opens)
-    pieces.append(source[position:])
+    if not dropping:
+        pieces.append(source[position:])
     finish()
     return blocks
 
 
-def first_pass(text: str, link_density: float) -> bool | None:
-    """True for article text, False for extras, None for a block left open."""
+def first_pass(text: str, link_density: float, in_article: bool) -> bool | None:
+    """True for article text, False for extras, None for a block left open.
+
+    Links make a block an extra, but inside an article element only its neighbours can.
+    """
     if link_density > 0.5:
-        return False
+        return None if in_article else False
     words = LETTERS.findall(text.lower())
     density = sum(map(STOP_WORDS.__contains__, words)) / len(words) if words else 0.0
     if len(text) < 70 or density < 0.1:
@@ -127,7 +154,7 @@ def main_text(source: str | None) -> str:
     blocks = page_blocks(source)
     if any(inside for _, _, inside in blocks):
         blocks = [block for block in blocks if block[2]]
-    labels = [first_pass(text, links) for text, links, _ in blocks]
+    labels = [first_pass(*block) for block in blocks]
     before: list[bool | None] = []
     after: list[bool | None] = []
     for known, order in ((before, labels), (after, labels[::-1])):
