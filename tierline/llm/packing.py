@@ -3,13 +3,16 @@
 Documents are cut into pieces no longer than the longest sequence. The longest
 pieces are placed first, each into the open sequence that it fills best. If none
 has room, a sequence is opened in the length that costs least for each token it
-can be expected to hold. At the end each sequence shrinks to the least length that
-holds its contents.
+can be expected to hold. Long sequences cost more for each token, since attention grows
+with the square of the length; short ones can leave room that nothing fits. At the end each
+sequence shrinks to the least length that holds its contents.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -82,19 +85,29 @@ def token_counts(documents: DataFrame, vocabulary: str | None = None) -> DataFra
     return map_slices(documents.select("doc_id", "text"), "text", make, "doc_id long, tokens long")
 
 
-def best_fit(sizes: Sequence[int], capacities: Sequence[int], overhead: int) -> tuple[list[int], list[int]]:
+def sequence_cost(length: int, overhead: int, attention: float) -> float:
+    """Cost of training on a sequence, in tokens: a part for each token, each pair of tokens, and the sequence itself."""
+    return length + attention * length ** 2 + overhead
+
+
+def best_fit(sizes: Sequence[int], capacities: Sequence[int], overhead: int, attention: float = 0.0) -> tuple[list[int], list[int]]:
     """Sequence of each piece, and the length of each sequence.
 
-    ``sizes`` must fall. A sequence of length ``c`` costs ``c + overhead``; the length
-    of a new one is the one with the least cost for each token of the piece and of the
-    pieces still to come, as far as they fit.
+    ``sizes`` must fall. The length of a new sequence is the one with the least cost for
+    each token of the piece and of those pieces still to come that fit beside it.
     """
     capacities = sorted(capacities)
-    rest = sum(sizes)
+    falling, total = [-size for size in sizes], [0, *accumulate(sizes)]
+
+    def cost_per_token(length: int, at: int) -> tuple[float, int]:
+        left = length - sizes[at]
+        fitting = total[-1] - total[max(at + 1, bisect_left(falling, -left))]
+        return sequence_cost(length, overhead, attention) / (sizes[at] + min(left, fitting)), length
+
     with_room: dict[int, list[int]] = {}
     rooms = 0  # bit r is set if an open sequence has room for exactly r tokens
     placed, used = [], []
-    for size in sizes:
+    for at, size in enumerate(sizes):
         fitting = rooms >> size
         if fitting:
             room = size + (fitting & -fitting).bit_length() - 1
@@ -102,20 +115,19 @@ def best_fit(sizes: Sequence[int], capacities: Sequence[int], overhead: int) ->
             if not with_room[room]:
                 rooms ^= 1 << room
         else:
-            room = min((c for c in capacities if c >= size), key=lambda c: ((c + overhead) / min(c, rest), c))
+            room = min((c for c in capacities if c >= size), key=lambda c: cost_per_token(c, at))
             chosen = len(used)
             used.append(0)
         placed.append(chosen)
         used[chosen] += size
-        rest -= size
         if room > size:
             with_room.setdefault(room - size, []).append(chosen)
             rooms |= 1 << (room - size)
-    return placed, [next(c for c in capacities if c >= total) for total in used]
+    return placed, [next(c for c in capacities if c >= content) for content in used]
 
 
 def pack_sequences(documents: DataFrame, *, capacities: Sequence[int] = (1024, 2048, 4096, 8192), overhead: int = 64,
-                   vocabulary: str | None = None, pieces_per_group: int = 20_000) -> DataFrame:
+                   attention: float = 1 / 16384, vocabulary: str | None = None, pieces_per_group: int = 20_000) -> DataFrame:
     """Pack the tokens of ``documents`` (``doc_id``, ``text``) into sequences.
 
     Each row of the result places a piece of a document: ``tokens`` tokens from
@@ -123,7 +135,8 @@ def pack_sequences(documents: DataFrame, *, capacities: Sequence[int] = (1024, 2
     ``capacity`` long. Every token of every row is placed once; each document ends with
     one separator token, so empty and null texts have a place too. Pieces are dealt at
     random into groups of about ``pieces_per_group`` that are packed apart, so the work
-    of a task does not grow with the input. Other columns are ignored.
+    of a task does not grow with the input. ``overhead`` is the fixed cost of a sequence in
+    tokens, and ``attention`` the cost of a pair of tokens. Other columns are ignored.
     """
     longest = max(capacities)
     pieces = stored(token_counts(documents, vocabulary)
@@ -136,7 +149,7 @@ def pack_sequences(documents: DataFrame, *, capacities: Sequence[int] = (1024, 2
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([("tokens", "descending"), ("number", "ascending")])
         tokens = group.column("tokens").to_numpy().astype(np.int64)
-        placed, lengths = (np.array(values, np.int64) for values in best_fit(tokens.tolist(), capacities, overhead))
+        placed, lengths = (np.array(values, np.int64) for values in best_fit(tokens.tolist(), capacities, overhead, attention))
         order = np.argsort(placed, kind="stable")
         before = np.cumsum(tokens[order]) - tokens[order]
         position = np.empty(len(tokens), np.int64)
