@@ -7,9 +7,14 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import canonical
+from tierline.operators import quality as Q
 from tierline.plans import configured, file_ingest, history
+from tierline.plans.bronze import bronze_from_snapshot
+from tierline.plans.silver import clean_dataset
+from tierline.plans.wordpress import silver_posts_ruleset, silver_statistics_pages_ruleset
 from tierline.sources.keyed_store import KeyedStore
 
 FETCH = "response_id long, run_id long, position int, url string, requested_at timestamp_ntz, status_code int, payload string"
@@ -174,3 +179,33 @@ def test_file_ingest_finds_new_changed_and_removed_files_once(spark, scratch):
     assert found(file_ingest.run_file_ingest(spark, events, f"{scratch}/whole")) == expected
     parts = [file_ingest.run_file_ingest(spark, events.where(f"event_time < '2025-01-0{day}'"), f"{scratch}/parts") for day in (3, 5, 5, 9, 9)]
     assert [found(part) for part in parts] == [expected[:2], expected[2:3], [], expected[3:], []]
+
+
+def test_quality_after_each_run_equals_the_rulesets_on_the_stored_tables(spark):
+    dated = lambda number, day, **more: post(number, "x", post_date=f"2025-01-{day:02}", post_modified="2025-01-01", post_parent=0, **more)
+    rows = [(1, 1, 0, "posts", 2, [dated(1, 1), dated(2, 3)]), (2, 2, 0, "statistics_pages", 3, [view(1, 1, 5), view(2, 9, 5), view(None, 1, 2000)]),
+            (3, 3, 0, "posts", 4, [dated(1, 1), dated(1, 1), dated(9, 4)]), (4, 4, 0, "users", 5, "[1]")]
+    responses = fetches(spark, rows)
+    found = {}
+    for r in history.run_quality_history(responses).collect():
+        found.setdefault((r.run_id, r.dataset), {})[r.position] = (r.metric, r.passed)
+    held = {1: (1, None), 2: (1, 2), 3: (3, 2), 4: (3, 2)}
+    for run, (posts, views) in held.items():
+        tables = {}
+        for name, response in (("posts", posts), ("statistics_pages", views)):
+            snapshot = responses.where(f"response_id = {response or 0}").select(F.lit(name).alias("dataset"), "payload")
+            tables[f"bronze_{name}"] = bronze_from_snapshot(snapshot, name)
+            tables[f"silver_{name}"] = clean_dataset(name, tables[f"bronze_{name}"])
+        for name, ruleset in (("posts", silver_posts_ruleset), ("statistics_pages", silver_statistics_pages_ruleset)):
+            expected = Q.evaluate(ruleset(at(run + 1)), tables[f"silver_{name}"], tables).collect()
+            assert found[run, name] == {r.position: (r.metric, r.passed) for r in expected}, (run, name)
+
+
+def test_field_changes_compare_neighbouring_fetches_of_a_dataset(spark):
+    rows = [(1, 1, 0, "a", 1, [{"x": 1, "y": None, "z": "s"}]), (2, 1, 1, "b", 1, [{"x": "other dataset"}]), (3, 2, 0, "a", 2, '{"no": "table"}'),
+            (4, 3, 0, "a", 3, [{"x": "1", "y": 5}, {"x": 1.5, "w": None}]), (5, 4, 0, "a", 4, [{"x": 2, "y": 6, "w": True}])]
+    found = {(r.response_id, r.field): (r.change, r.old_kinds, r.new_kinds) for r in history.field_changes(fetches(spark, rows)).collect()}
+    assert found == {
+        (1, "x"): ("added", None, ["number"]), (1, "y"): ("added", None, []), (1, "z"): ("added", None, ["string"]), (2, "x"): ("added", None, ["string"]),
+        (4, "x"): ("retyped", ["number"], ["number", "string"]), (4, "z"): ("removed", ["string"], None), (4, "w"): ("added", None, []),
+        (5, "x"): ("retyped", ["number", "string"], ["number"])}

@@ -277,3 +277,13 @@ def test_lookup_routing_on_odd_responses(spark):
     assert messages[2].startswith("A 2004  M has been added to ")
     failures = {r.lookup_id: (r.status_code, r.transient) for r in vehicles.failures(parsed).collect()}
     assert failures[6] == (404, None) and failures[7] == (None, True) and failures[3] == (None, None)
+
+
+def test_every_version_of_the_vehicle_store_can_be_read_back(spark, odd):
+    lookups = read_table(spark, odd, "vehicle_lookups")
+    changes = vehicles.store_changes(vehicles.parse_lookups(lookups)).cache()
+    days = changes.select("version", "day").distinct().orderBy("version").collect()
+    for version, day in (days[0], days[len(days) // 2], days[-1]):
+        until = lookups.where(F.to_date("requested_at") <= F.lit(day))
+        expected = vehicles.apply_to_store(vehicles.parse_lookups(until))
+        assert canonical(vehicles.store_as_of(changes, version).collect()) == canonical(expected.collect())

@@ -249,15 +249,7 @@ def evaluate(ruleset: Ruleset, table: DataFrame, tables: dict[str, DataFrame]) -
         if isinstance(rule, ReferentialIntegrity):
             continue
         missing = rule.column is not None and rule.column not in present
-        metric, passed = _metric(rule, rows, len(table.columns), missing)
-        passed = F.when(F.lit(missing), F.lit(False)).when(
-            (rows == 0) & F.lit(rule.row_level or isinstance(rule, IsPrimaryKey)), F.lit(True)).otherwise(
-            F.coalesce(passed, F.lit(False)))
-        results.append(F.struct(F.lit(rule.position).alias("position"),
-                                F.lit(rule.text()).alias("rule"),
-                                F.lit(rule.column).cast("string").alias("column_name"),
-                                metric.cast("double").alias("metric"),
-                                passed.alias("passed")))
+        results.append(_result(rule, rows, len(table.columns), missing))
     out = stats.select(F.inline(F.array(*results))) if results else None
 
     for rule in rules:
@@ -280,6 +272,37 @@ def evaluate(ruleset: Ruleset, table: DataFrame, tables: dict[str, DataFrame]) -
     return out.select(*RESULT_COLUMNS)
 
 
+def evaluate_by(ruleset: Ruleset, table: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Evaluate a ruleset for every group of rows: ``keys`` and the columns of ``evaluate``.
+
+    ``columns`` are those of the table that the rules are about. ``_row`` tells rows from
+    groups without any (one row whose ``_row`` is false). The reference of a row-count
+    match is the group itself, and references are flags of the rows (``with_reference_flags``).
+    All rules are one aggregate; a bound may be a column.
+    """
+    row, aggs = F.col("_row"), [F.count_if("_row").alias("rows")]
+    for rule in ruleset.rules:
+        if isinstance(rule, RowCountMatch):
+            aggs.append(F.count_if("_row").alias(f"ref_{rule.position}"))
+        elif isinstance(rule, IsPrimaryKey):
+            aggs.append(F.count_distinct(F.when(row, _c(rule.column))).alias(f"distinct_{rule.position}"))
+            aggs.append(F.count_if(row & _c(rule.column).isNull()).alias(f"nulls_{rule.position}"))
+        elif rule.row_level:
+            aggs.append(F.count_if(row & rule.row_ok()).alias(f"ok_{rule.position}"))
+    results = [_result(rule, F.col("rows"), len(columns), rule.column is not None and rule.column not in columns) for rule in ruleset.rules]
+    return table.groupBy(*keys).agg(*aggs).select(*keys, F.inline(F.array(*results)))
+
+
+def _result(rule: Rule, rows: Column, n_columns: int, missing: bool) -> Column:
+    """A rule's position, text, column, metric and verdict from the figures of an aggregate."""
+    metric, passed = _metric(rule, rows, n_columns, missing)
+    of_rows = isinstance(rule, IsPrimaryKey) or rule.row_level and not isinstance(rule, ReferentialIntegrity)
+    passed = (F.when(F.lit(missing), F.lit(False)).when((rows == 0) & F.lit(of_rows), F.lit(True))
+              .otherwise(F.coalesce(passed, F.lit(False))))
+    return F.struct(F.lit(rule.position).alias("position"), F.lit(rule.text()).alias("rule"),
+                    F.lit(rule.column).cast("string").alias("column_name"), metric.cast("double").alias("metric"), passed.alias("passed"))
+
+
 def _metric(rule: Rule, rows: Column, n_columns: int, missing: bool) -> tuple[Column, Column]:
     if missing:
         return F.lit(None).cast("double"), F.lit(False)
@@ -298,7 +321,7 @@ def _metric(rule: Rule, rows: Column, n_columns: int, missing: bool) -> tuple[Co
         m = share(f"distinct_{rule.position}")
         return m, (F.col(f"nulls_{rule.position}") == 0) & (m == 1.0)
     m = share(f"ok_{rule.position}")
-    return m, m == 1.0
+    return m, m >= (rule.threshold if isinstance(rule, ReferentialIntegrity) else 1.0)
 
 
 def failing_rows(ruleset: Ruleset, table: DataFrame, tables: dict[str, DataFrame],

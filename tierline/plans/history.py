@@ -10,18 +10,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.functions import json_values as J
 from tierline.functions.naming import dataset_from_url
-from tierline.operators.projection import spread, with_columns_once
+from tierline.operators import quality as Q
+from tierline.operators.projection import spread
 from tierline.plans.bronze import elements_are_table, typed_records, with_elements
 from tierline.plans.gold import gold_from_silver
-from tierline.plans.raw import accepted_fetches, run_starts
-from tierline.plans.refresh import empty_table
+from tierline.plans.raw import accepted_fetches, payload_fields, run_starts
+from tierline.plans.refresh import GOLD_INPUTS, empty_table
 from tierline.plans.silver import SILVER_DATASETS, clean_dataset
-from tierline.plans.wordpress import BRONZE_SCHEMAS, GOLD_TABLE
+from tierline.plans.wordpress import BRONZE_SCHEMAS, GOLD_TABLE, silver_posts_ruleset, silver_statistics_pages_ruleset
 from tierline.session import new_work_dir, stored
 from tierline.sources.keyed_store import KeyedStore
 from tierline.sources.sinks import write_table
@@ -31,11 +32,11 @@ from tierline.sources.tables import read_table
 POST_VERSION_FIELDS = ("post_date", "post_title", "post_status", "post_modified", "post_parent", "post_type")
 
 
-def sightings(responses: DataFrame, dataset: str, key: str, starts: DataFrame | None = None) -> DataFrame:
+def sightings(responses: DataFrame, dataset: str, key: str | None = None, starts: DataFrame | None = None) -> DataFrame:
     """Typed rows of all accepted fetches of a dataset that are arrays of objects.
 
     Columns are those of the bronze table, ``seen`` (the place in the order of sightings) and
-    ``requested_at``.  Rows without ``key`` are left out.  Each payload is parsed once, which
+    ``requested_at``.  Rows without ``key``, if one is named, are left out.  Each payload is parsed once, which
     also tells whether the fetch is accepted.  ``starts`` has the start of every run, if
     ``responses`` doesn't hold whole runs.
     """
@@ -47,7 +48,7 @@ def sightings(responses: DataFrame, dataset: str, key: str, starts: DataFrame |
     seen = F.struct("run_start", "run_id", "position", "response_id", "place")
     typed = typed_records(rows.select(seen.alias("seen"), "requested_at", "element"), BRONZE_SCHEMAS[dataset], False,
                           keep=("seen", "requested_at"))
-    return typed.where(F.col(key).isNotNull())
+    return typed if key is None else typed.where(F.col(key).isNotNull())
 
 
 def lasting_store(spark: SparkSession, lake: str, dataset: str) -> KeyedStore:
@@ -102,18 +103,19 @@ def post_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(write_table(history, new_work_dir(spark, "post-history")))
 
 
-def numbered_runs(responses: DataFrame) -> DataFrame:
-    """Every run with its day and its number in the order of ``run_start`` and ``run_id``.
+def numbered(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Add ``day`` and ``number``: each row's place in its group, from 1, by ``order``.
 
-    Runs are numbered within their day; the runs of earlier days are added as a sum over
-    days, so no task sorts all runs.
+    ``order`` begins with a time. Rows are numbered within their day and the rows of
+    earlier days added as a sum over days, so no task sorts a whole group.
     """
-    runs = run_starts(responses).withColumn("day", F.to_date("run_start"))
-    days = runs.groupBy("day").agg(F.count("*").alias("runs"))
-    earlier = F.sum("runs").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
-    days = days.select("day", F.coalesce(earlier, F.lit(0)).alias("earlier"))
-    within = F.row_number().over(Window.partitionBy("day").orderBy("run_start", "run_id"))
-    return runs.join(days, "day").select("run_id", "run_start", "day", (F.col("earlier") + within).alias("number"))
+    rows = rows.withColumn("day", F.to_date(order[0]))
+    days = rows.groupBy(*group, "day").agg(F.count("*").alias("n"))
+    by_day = Window.partitionBy(*group).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*[F.col(name).alias(f"_{name}") for name in (*group, "day")], F.coalesce(F.sum("n").over(by_day), F.lit(0)).alias("_earlier"))
+    same = reduce(lambda a, b: a & b, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in (*group, "day")])
+    within = F.row_number().over(Window.partitionBy(*group, "day").orderBy(*order))
+    return rows.join(days, same).withColumn("number", F.col("_earlier") + within).drop(*days.columns)
 
 
 def table_fetches(responses: DataFrame, datasets: tuple[str, ...] | list[str]) -> DataFrame:
@@ -132,7 +134,7 @@ def stored_after_runs(responses: DataFrame, datasets: tuple[str, ...] | list[str
     rows and number (of the run that stored it), NULL while nothing is stored.  The last table is
     carried forward within a day, and from day to day, so no task goes through all runs.
     """
-    grid = numbered_runs(responses).withColumn("dataset", F.explode(F.array(*map(F.lit, datasets))))
+    grid = numbered(run_starts(responses), [], ["run_start", "run_id"]).withColumn("dataset", F.explode(F.array(*map(F.lit, datasets))))
     tables = table_fetches(responses, datasets).where("rows is not null")
     own = F.when(F.col("response_id").isNotNull(), F.struct("response_id", "rows", "number"))
     rows = stored(grid.join(tables, ["run_id", "dataset"], "left").withColumn("own", own).drop("response_id", "rows"), "runs")
@@ -152,3 +154,62 @@ def refresh_history(spark: SparkSession, root: str) -> DataFrame:
     return after.select("run_id", "dataset", "refreshed", "held.response_id", F.coalesce("held.rows", F.lit(0)).cast("long").alias("rows"),
                         (F.col("number") - F.col("held.number")).cast("long").alias("stale_runs"), held.alias("ok"),
                         F.when(~held, F.lit("empty")).alias("reason"))
+
+
+def run_quality_history(responses: DataFrame) -> DataFrame:
+    """Results of both rulesets on the tables stored after every run, as of the start of the run.
+
+    Every stored table is joined to the runs after which it was in place, so all runs are
+    evaluated in one aggregate for each ruleset.
+    """
+    after = stored(stored_after_runs(responses, GOLD_INPUTS), "stored-after-runs")
+    starts = stored(run_starts(responses), "run-starts")
+    tables = {}
+    for name in GOLD_INPUTS:
+        held = after.where(F.col("dataset") == name).select("run_id", "number", F.col("run_start").alias("as_of"), F.col("held.response_id").alias("held_id"))
+        rows = clean_dataset(name, sightings(responses, name, starts=starts)).withColumn("fetch_id", F.col("seen.response_id")).drop("seen", "requested_at")
+        tables[name] = held.join(rows, F.col("held_id") == F.col("fetch_id"), "left").withColumn("_row", F.col("fetch_id").isNotNull())
+    known = tables["posts"].where("ID is not null").select(F.col("run_id").alias("post_run"), F.col("ID").alias("post")).distinct()
+    views = tables["statistics_pages"]
+    found = (F.col("run_id") == F.col("post_run")) & (F.col("id") == F.col("post"))
+    rulesets = {"posts": silver_posts_ruleset(F.col("as_of")), "statistics_pages": silver_statistics_pages_ruleset(F.col("as_of"))}
+    flag = next(rule.flag for rule in rulesets["statistics_pages"].rules if isinstance(rule, Q.ReferentialIntegrity))
+    tables["statistics_pages"] = views.join(known, found, "left").withColumn(flag, F.col("post").isNotNull()).drop("post_run", "post")
+    outside = {"run_id", "number", "as_of", "held_id", "fetch_id", "_row", flag}
+    return reduce(DataFrame.unionByName, [
+        Q.evaluate_by(rulesets[name], table, ["run_id", "number"], [column for column in table.columns if column not in outside])
+        .withColumn("dataset", F.lit(name)) for name, table in tables.items()])
+
+
+def quality_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every rule after every run, and whether it began to fail or recovered with this run."""
+    results = run_quality_history(read_table(spark, root, "api_responses"))
+    results = spark.read.parquet(write_table(results, new_work_dir(spark, "quality-history")))
+    before = results.select((F.col("number") + 1).alias("number"), "dataset", "position", F.col("passed").alias("passed_before"))
+    change = (F.when(F.col("passed_before") & ~F.col("passed"), "failed").when(~F.col("passed_before") & F.col("passed"), "recovered"))
+    return (results.join(before, ["number", "dataset", "position"], "left")
+            .select("run_id", "dataset", "position", "metric", "passed", change.alias("change")))
+
+
+def field_changes(responses: DataFrame) -> DataFrame:
+    """Fields that a fetch has, lacks or types otherwise than the fetch before it of the same dataset."""
+    accepted = accepted_fetches(responses)
+    tables = stored(with_elements(accepted).where(elements_are_table()).select("response_id", "run_id", "position", "dataset", "payload"), "table-fetches")
+    fetches = tables.drop("payload").join(run_starts(responses), "run_id")
+    fetches = stored(numbered(fetches, ["dataset"], ["run_start", "run_id", "position", "response_id"])
+                     .select("response_id", "dataset", "number"), "numbered-fetches")
+    kinds = F.array_sort(F.collect_set(F.when(F.col("kind") != "null", F.col("kind"))))
+    fields = stored(payload_fields(tables).groupBy("response_id", "field").agg(kinds.alias("kinds")).join(fetches, "response_id"), "fetch-fields")
+    now = fields.select("dataset", "number", "field", F.col("kinds").alias("new_kinds"))
+    before = fields.select("dataset", (F.col("number") + 1).alias("number"), "field", F.col("kinds").alias("old_kinds"))
+    both = now.join(before, ["dataset", "number", "field"], "full")
+    old, new = F.col("old_kinds"), F.col("new_kinds")
+    change = (F.when(old.isNull(), "added").when(new.isNull(), "removed")
+              .when((old != new) & (F.size(old) > 0) & (F.size(new) > 0), "retyped"))
+    return (both.withColumn("change", change).where("change is not null").join(fetches, ["dataset", "number"])
+            .select("response_id", "dataset", "field", "change", "old_kinds", "new_kinds"))
+
+
+def schema_history(spark: SparkSession, root: str) -> DataFrame:
+    """When fields of each dataset appeared, went or changed their type."""
+    return field_changes(read_table(spark, root, "api_responses"))

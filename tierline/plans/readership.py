@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.text import unescape_amp
@@ -10,7 +10,8 @@ from tierline.operators.columns import starts_with
 from tierline.plans.gold import daily_views
 from tierline.plans.silver import clean_dataset
 from tierline.plans.wordpress import GOLD_POST_TYPE_PREFIX
-from tierline.session import stored
+from tierline.session import new_work_dir, stored
+from tierline.sources.sinks import write_table
 from tierline.sources.tables import read_table
 
 
@@ -91,3 +92,54 @@ def category_tree_views(spark: SparkSession, root: str) -> DataFrame:
     """Posts and page views of every category of the blog."""
     return views_by_category(*[read_table(spark, root, name)
                                for name in ("term_taxonomy", "terms", "term_relationship", "statistics_pages")])
+
+
+def address(uri: Column) -> Column:
+    """A page's address without query, fragment, letter case and the slashes at its end."""
+    return F.regexp_replace(F.lower(F.regexp_extract(uri, "^[^?#]*", 0)), "/+$", "")
+
+
+def recovered_views(statistics: DataFrame, posts: DataFrame) -> DataFrame:
+    """Page-view rows with a missing or unknown post id whose address belongs to a single post.
+
+    Addresses are settled on distinct pairs of address and id, so a page with very many
+    views is one row there.
+    """
+    ids = posts.select(F.col("ID").alias("known")).where("known is not null").distinct()
+    views = statistics.select("page_id", "uri", "date", "count", "id", address(F.col("uri")).alias("path"))
+    pairs = views.where("path <> '' and id is not null").select("path", "id").distinct().join(ids, F.col("id") == F.col("known"), "left")
+    owners = (pairs.groupBy("path").agg(F.min("known").alias("post_ID"), F.max("known").alias("last"), F.max(F.col("id") == 0).alias("no_post"))
+              .where("post_ID = last and not no_post").select("path", "post_ID"))
+    lost = views.where("id is null or id <> 0").join(ids, F.col("id") == F.col("known"), "left_anti")
+    return lost.join(owners, "path").select("page_id", "uri", "date", "count", F.col("id").alias("old_id"), "post_ID")
+
+
+def recovered_page_views(spark: SparkSession, root: str) -> DataFrame:
+    """Lost page views with the post that they belong to, stored beside the table they come from."""
+    repaired = recovered_views(read_table(spark, root, "statistics_pages"), read_table(spark, root, "posts"))
+    return spark.read.parquet(write_table(repaired, new_work_dir(spark, "recovered-views")))
+
+
+def readership_by_age(posts: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Views of the posts published in each month, by the number of months since.
+
+    ``posts`` and ``statistics`` are cleaned. Views are summed per post and month before the
+    posts are looked up.
+    """
+    cohorts = (posts.where(starts_with(F.col("post_type"), GOLD_POST_TYPE_PREFIX)).groupBy(F.col("ID").alias("post"))
+               .agg(F.trunc(F.min("post_date_todate"), "month").alias("cohort")).where("post is not null and cohort is not null"))
+    views = (statistics.where("id is not null and date_todate is not null").groupBy("id", F.trunc("date_todate", "month").alias("month"))
+             .agg(F.sum(F.coalesce("count", F.lit(0))).alias("views")))
+    age = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    by_age = (views.join(cohorts, F.col("id") == F.col("post")).withColumn("age", age).where("age >= 0").groupBy("cohort", "age")
+              .agg(F.count_if(F.col("views") > 0).alias("read_posts"), F.sum("views").alias("views")))
+    cohort = Window.partitionBy("cohort")
+    so_far = F.sum("views").over(cohort.orderBy("age").rowsBetween(Window.unboundedPreceding, 0)).cast("double")
+    sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("posts"))
+    return (by_age.withColumn("share_so_far", F.try_divide(so_far, F.sum("views").over(cohort).cast("double"))).join(sizes, "cohort")
+            .select("cohort", F.col("age").cast("int").alias("age"), "posts", "read_posts", "views", "share_so_far"))
+
+
+def post_readership_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """How posts are read as they age, for the posts of each month."""
+    return readership_by_age(*[clean_dataset(name, read_table(spark, root, name)) for name in ("posts", "statistics_pages")])
