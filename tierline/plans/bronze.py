@@ -25,8 +25,11 @@ from tierline.sources.tables import read_table
 def with_elements(snapshot: DataFrame) -> DataFrame:
     """Add ``_elements``: the payload's array elements (NULL when not an array).
 
-    Parsed once into its own column; later projections reference it.
+    Parsed once into its own column; later projections reference it.  A snapshot that
+    has the column already is returned as it is.
     """
+    if "_elements" in snapshot.columns:
+        return snapshot
     J.allow_repeated_keys(snapshot.sparkSession)
     return with_columns_once(snapshot, {"_elements": J.elements("payload")})
 

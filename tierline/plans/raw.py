@@ -70,9 +70,11 @@ def run_starts(responses: DataFrame) -> DataFrame:
     return responses.groupBy("run_id").agg(F.min("requested_at").alias("run_start"))
 
 
-def snapshot_of(responses: DataFrame) -> DataFrame:
+def snapshot_of(responses: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
     """Latest accepted payload per dataset name.
 
+    ``fetches`` has the outcomes of ``classify_fetches``, if they are known already.
+
     The winner per dataset is the accepted fetch with the greatest
     (run start, run_id, position).  It is chosen over narrow key columns by a
     ``max`` aggregation (map-side combined, so a dataset fetched in every run
@@ -80,7 +82,7 @@ def snapshot_of(responses: DataFrame) -> DataFrame:
     stored, so Spark knows their size in bytes and broadcasts them within its own
     limit; fetching the winning payloads then shuffles none of them.
     """
-    accepted = classify_fetches(responses).where("ok")
+    accepted = (classify_fetches(responses) if fetches is None else fetches).where("ok")
     ranked = accepted.join(run_starts(responses), "run_id")
     winners = (ranked.groupBy("dataset")
                .agg(F.max(F.struct("run_start", "run_id", "position", "response_id")).alias("w"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.messages import failure_body
 from tierline.operators import quality as Q
-from tierline.plans.bronze import bronze_from_snapshot, bronze_outcomes, field_types_by_dataset
+from tierline.plans.bronze import bronze_from_snapshot, bronze_outcomes, field_types_by_dataset, with_elements
 from tierline.plans.catalog import register
 from tierline.plans.gold import gold_from_silver, gold_post_statistics
 from tierline.plans.raw import classify_fetches, snapshot_of
@@ -26,7 +26,7 @@ from tierline.plans.silver import SILVER_DATASETS, clean_dataset, silver_outcome
 from tierline.plans.wordpress import (BRONZE_SCHEMAS, DEFAULT_AS_OF, GOLD_PARTITION_KEYS, GOLD_TABLE,
                                       SILVER_RECIPES, SOURCE, silver_posts_ruleset,
                                       silver_statistics_pages_ruleset)
-from tierline.session import materialize, new_work_dir, run_concurrently
+from tierline.session import materialize, new_work_dir, run_concurrently, stored
 from tierline.sources.sinks import read_raw_payloads, write_raw_payloads, write_table
 from tierline.sources.storage import committed_subdirs
 from tierline.sources.tables import read_recursive, read_table
@@ -61,8 +61,8 @@ def _outcome(df: DataFrame, layer: str, item, dataset) -> DataFrame:
                      F.col("ok"), F.col("reason").cast("string").alias("reason"))
 
 
-def raw_outcomes(responses: DataFrame) -> DataFrame:
-    fetches = classify_fetches(responses)
+def raw_outcomes(fetches: DataFrame) -> DataFrame:
+    """Raw-layer outcomes of classified fetches."""
     return _outcome(fetches, "raw", F.col("response_id"), F.col("dataset"))
 
 
@@ -91,10 +91,11 @@ def ok_datasets(outcomes: DataFrame) -> list[str]:
 
 def refresh_outcomes_of(spark: SparkSession, responses: DataFrame) -> DataFrame:
     """Outcome rows of all three layers, computed without storing any layer."""
-    report = materialize(bronze_outcomes(snapshot_of(responses)))
+    fetches = stored(classify_fetches(responses), "fetch-outcomes")
+    report = materialize(bronze_outcomes(snapshot_of(responses, fetches)))
     bronze = _outcome(report, "bronze", F.col("dataset"), F.col("dataset"))
     silver = _outcome(planned_silver_outcomes(report), "silver", F.col("dataset"), F.col("dataset"))
-    return _union([raw_outcomes(responses), bronze, silver]).select(*OUTCOME_COLUMNS)
+    return _union([raw_outcomes(fetches), bronze, silver]).select(*OUTCOME_COLUMNS)
 
 
 def refresh_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -135,16 +136,21 @@ def run_bronze_stage(spark: SparkSession, raw_layer: DataFrame, bronze_root: str
     whole JSON documents from ``read_json_documents``).  Returns the stored
     report (one row per dataset) and the stored bronze tables, registered as
     ``bronze_<name>``.  A dataset that is not ok is not written, so its old
-    copy stays.
+    copy stays.  Each document is parsed once: report, types and tables read the
+    elements that this keeps for the length of the stage.
     """
-    report = spark.read.parquet(write_table(bronze_outcomes(raw_layer), report_path))
-    types = field_types_by_dataset(raw_layer)
+    parsed = with_elements(raw_layer).select("dataset", "_elements").persist()
+    try:
+        report = spark.read.parquet(write_table(bronze_outcomes(parsed), report_path))
+        types = field_types_by_dataset(parsed)
 
-    def store(name: str):
-        typed = bronze_from_snapshot(raw_layer, name, types.get(name, {}))
-        return lambda: spark.read.parquet(write_table(typed, f"{bronze_root}/{name}"))
+        def store(name: str):
+            typed = bronze_from_snapshot(parsed, name, types.get(name, {}))
+            return lambda: spark.read.parquet(write_table(typed, f"{bronze_root}/{name}"))
 
-    bronze = run_concurrently({name: store(name) for name in ok_datasets(report)})
+        bronze = run_concurrently({name: store(name) for name in ok_datasets(report)})
+    finally:
+        parsed.unpersist()
     for name, table in bronze.items():
         register(spark, f"bronze_{name}", table)
     return report, bronze
@@ -241,8 +247,9 @@ def run_full_refresh(spark: SparkSession, responses: DataFrame, lake: str,
     """
     stage = "raw"
     try:
-        write_raw_payloads(snapshot_of(responses), f"{lake}/raw")
-        outcomes = [raw_outcomes(responses)]
+        fetches = stored(classify_fetches(responses), "fetch-outcomes")
+        write_raw_payloads(snapshot_of(responses, fetches), f"{lake}/raw")
+        outcomes = [raw_outcomes(fetches)]
 
         stage = "bronze"
         report, bronze = run_bronze_stage(spark, read_raw_payloads(spark, f"{lake}/raw"),
