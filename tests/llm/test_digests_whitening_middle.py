@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierline.llm import bucket_digest, fill_in_middle, queries, row_order, whitening
+from tierline.llm.prefilter import likely_in
 
 ODD_TEXTS = [None, "", "a", " \n\t", "é€😀" * 5, "holds <S> already", "ends with <", "P>", "<", "one\ntwo\n\nthree ",
              "word " * 30_000, "same text", "same text"]
@@ -171,3 +172,11 @@ def test_whitened_embeddings_match_numpy(spark, scratch):
 @pytest.mark.parametrize("rows, components", [([], 0), ([None], 0), ([[1.0, 2.0]] * 3, 0), ([[1.0, 2.0], [3.0, 2.0]], 1)])
 def test_components_without_variance_are_left_out(spark, scratch, rows, components):
     assert len(embeddings(spark, scratch, rows)) == len(rows) * components
+
+
+def test_prefilter_keeps_every_wanted_row_and_few_others(spark):
+    table = spark.range(-20_000, 20_000).withColumnRenamed("id", "line")
+    wanted = spark.range(0, 20_000, 20).withColumnRenamed("id", "wanted")
+    found = {row.line for row in likely_in(table, "line", wanted).collect()}
+    assert {row.wanted for row in wanted.collect()} <= found and len(found) < 8_000
+    assert likely_in(table, "line", wanted.limit(0)).count() == 0

@@ -18,8 +18,8 @@ def likely_in(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """
     value = wanted.columns[0]
     words = min(MOST_WORDS, 1 << max(6, (wanted.count() // 8).bit_length()))
-    place = lambda name: F.xxhash64(F.col(name))
-    word, bit = (lambda name: F.pmod(place(name), F.lit(words))), (lambda name: F.shiftrightunsigned(place(name), 58).cast("int"))
-    bits = wanted.groupBy(word(value).alias("_word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64(`{value}`), 58) as int))")).alias("_bits"))
+    word = lambda name: F.pmod(F.xxhash64(name), F.lit(words))
+    bit = lambda name: f"cast(shiftrightunsigned(xxhash64(`{name}`), 58) as int)"
+    bits = wanted.groupBy(word(value).alias("_word")).agg(F.bit_or(F.expr(f"shiftleft(1L, {bit(value)})")).alias("_bits"))
     marked = df.withColumn("_at", word(column)).join(F.broadcast(bits), F.col("_at") == F.col("_word"))
-    return marked.where(F.expr(f"shiftrightunsigned(_bits, cast(shiftrightunsigned(xxhash64(`{column}`), 58) as int)) & 1L = 1L")).drop("_at", "_word", "_bits")
+    return marked.where(f"shiftrightunsigned(_bits, {bit(column)}) & 1L = 1L").drop("_at", "_word", "_bits")

@@ -64,17 +64,16 @@ def hashed_terms(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def terms_in_pairs(terms: np.ndarray, counts: np.ndarray, toxic: np.ndarray, neutral: np.ndarray, *, least_texts: int,
-                   least_evidence: float = 6.0, most_terms: int = 2048) -> np.ndarray:
+                   least_evidence: float = 6.0, most_terms: int = 1024) -> np.ndarray:
     """Those of the ``neutral`` terms that tell toxic texts from others only together with another one.
 
     Pairs are counted among the ``most_terms`` neutral terms that most toxic texts hold. Many
     pairs are tried, so a pair needs more evidence than a single term.
     """
-    owner = np.repeat(np.arange(len(counts)), counts)
-    with_toxic = np.bincount(terms[toxic[owner]], minlength=len(neutral)) * neutral
+    with_toxic = np.bincount(terms[np.repeat(toxic, counts)], minlength=len(neutral)) * neutral
     tried = np.sort(np.argsort(-with_toxic, kind="stable")[:most_terms])
     tried = tried[with_toxic[tried] >= least_texts]
-    at = np.full(len(neutral), -1)
+    at = np.full(len(neutral), -1, np.int16)
     at[tried] = np.arange(len(tried))
     held, edges, together = at[terms], starts_of(counts), []
     for rows in (np.flatnonzero(toxic), np.flatnonzero(~toxic)):
@@ -116,7 +115,7 @@ def train(terms: np.ndarray, values: np.ndarray, counts: np.ndarray, labels: np.
     chosen = common & (evidence >= least_evidence)
     chosen[terms_in_pairs(terms, counts, labels == 1, common & ~chosen, least_texts=least_texts)] = True
     used = chosen[terms]
-    owner = np.repeat(np.arange(len(counts)), counts)[used]
+    owner = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[used]
     names, terms = np.unique(terms[used], return_inverse=True)
     values, counts = values[used], np.bincount(owner, minlength=len(counts))
     edges = starts_of(counts)
@@ -176,7 +175,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, most_texts: int = 1
     rows = (map_slices(texts, "text", make, "doc_id long, toxic long, terms array<int>, x array<float>")
             .groupBy("doc_id").agg(F.min(F.struct("toxic", "terms", "x")).alias("row")).select("doc_id", "row.*").toArrow().sort_by("doc_id"))
     lists = rows.column("terms").combine_chunks()
-    return train(lists.flatten().to_numpy().astype(np.int64), rows.column("x").combine_chunks().flatten().to_numpy().astype(np.float64),
+    return train(lists.flatten().to_numpy(), rows.column("x").combine_chunks().flatten().to_numpy(),
                  pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64), rows.column("toxic").to_numpy(), bits=bits)
 
 
