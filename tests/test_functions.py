@@ -119,6 +119,11 @@ def test_member_conversions(spark, member, as_bigint, as_text):
     assert evaluate(spark, [text], lambda c: J.to_text(J.field(J.parse(c), "f"))) == [as_text]
 
 
+def test_compact_json_keeps_strings_and_numbers(spark):
+    text = ' [ 1.50 ,\r\n {"a b" : "x  \\" y" , "c":[ ] } ] \n'
+    assert evaluate(spark, [text, "", "7", None], J.compact) == ['[1.50,{"a b":"x  \\" y","c":[]}]', "", "7", None]
+
+
 def test_missing_member_and_case_sensitive_names(spark):
     text = '{"ID": 1, "id": 2}'
     assert evaluate(spark, [text], lambda c: J.to_bigint(J.field(J.parse(c), "ID"))) == [1]

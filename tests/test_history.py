@@ -117,7 +117,7 @@ def test_configured_ingest_answers_each_endpoint_with_its_latest_fetch(spark, sc
         (5, "e", "data_e_raw", False, 1, 0, 1, "data_e_raw: Ran With Failures", "data_e_raw ran with 1 errors.  Please check logs.")]
     assert result.alerts.count() == 4
     raw = spark.read.schema("value string, source string, dataset string").text(f"{scratch}/raw").collect()
-    assert sorted(map(tuple, raw)) == [('[{"ID": 2}]', "a", "posts"), ('[{"ID": 2}]', "b", "posts")]
+    assert sorted(map(tuple, raw)) == [('[{"ID":2}]', "a", "posts"), ('[{"ID":2}]', "b", "posts")]
 
 
 @pytest.fixture()

@@ -140,3 +140,14 @@ def test_json_documents_and_a_python_predicate(spark, scratch):
     with pytest.raises(Exception, match="no_such_column"):
         filter_rows(posts, lambda row: row["no_such_column"], ["post_type"]).count()
     assert read_json_documents(spark, os.path.join(scratch, "nothing-here")).count() == 0
+
+
+def test_a_table_that_was_never_stored_reads_as_empty_on_request(spark, scratch):
+    from pyspark.errors import AnalysisException
+    from tierline.sources.tables import read_table
+    missing = read_table(spark, scratch, "posts", if_missing="ID bigint, post_title string")
+    assert missing.count() == 0 and missing.columns == ["ID", "post_title"]
+    with pytest.raises(AnalysisException):
+        read_table(spark, scratch, "posts")
+    spark.range(2).write.parquet(f"{scratch}/posts.parquet")
+    assert read_table(spark, scratch, "posts", if_missing="ID bigint").count() == 2

@@ -33,6 +33,11 @@ _TO_MARK = rf'(?s)\G((?:[^"0-9-]++|"(?!#){_CHARACTERS}")*+)(?:({_NUMBER})|"(#{_C
 _MARKED_NUMBER, _MARKED_HASH = r'(?<!\\)"#(-?[0-9][^"]*+)"', r'(?<!\\)"##'
 
 
+def compact(text: Column | str) -> Column:
+    """JSON text without the white space between its values; numbers and strings stay as written."""
+    return F.regexp_replace(_col(text), rf'(?s)\G((?:[^"\s]++|"{_CHARACTERS}")*+)\s++', "$1")
+
+
 def _marked(text: Column) -> Column:
     """JSON text with its numbers marked.  Text that is not JSON stays so: marking ends at
     the first number that is malformed or out of place."""

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.functions.json_values import compact
 from tierline.functions.messages import failure_body, failure_subject
 from tierline.plans.raw import empty_endpoint_alerts, explode_endpoint_lists, with_fetch_reason
 from tierline.session import new_work_dir, stored
@@ -50,7 +51,7 @@ def run_configured_ingest(spark: SparkSession, lists: DataFrame, responses: Data
     judged = stored(with_fetch_reason(latest_answers(requests, responses)), "answered-requests")
     last = F.max_by("payload", F.struct("list_id", "position"))
     accepted = judged.where("reason is null").groupBy("source", "dataset").agg(last.alias("payload"))
-    (accepted.select(F.translate("payload", "\r\n", "  ").alias("value"), "source", "dataset").write.mode("overwrite")
+    (accepted.select(compact("payload").alias("value"), "source", "dataset").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("source", "dataset").text(raw_path))
 
     counts = judged.groupBy("list_id").agg(F.count("*").alias("seen"), F.count_if(F.col("reason").isNull()).alias("succeeded"))

@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierline.functions import json_values as J
 from tierline.functions.naming import dataset_from_url
 from tierline.operators import quality as Q
 from tierline.operators.projection import spread

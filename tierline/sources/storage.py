@@ -10,6 +10,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    jpath, fs = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def committed_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` that hold a ``_SUCCESS`` marker, sorted."""
     jpath, fs = _fs(spark, path)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.sources.storage import exists
+
 # The nine tables of the blog lakehouse, in the order reports list them.
 LAKE_TABLES = ("posts", "statistics_pages", "terms", "term_taxonomy", "term_relationship",
                "api_responses", "object_events", "vehicle_lookups", "endpoint_lists")
@@ -17,8 +19,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, merge_schema: bool = False) -> DataFrame:
-    """Scan one named table; Catalyst prunes columns and pushes filters into it."""
+def read_table(spark: SparkSession, root: str, name: str, merge_schema: bool = False,
+               if_missing: str | None = None) -> DataFrame:
+    """Scan one named table; Catalyst prunes columns and pushes filters into it.
+
+    A table that was never stored raises, or reads as an empty one with the schema
+    ``if_missing``.
+    """
+    if if_missing is not None and not exists(spark, table_path(root, name)):
+        return spark.createDataFrame([], if_missing)
     reader = spark.read
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
@@ -52,8 +61,7 @@ def read_json_documents(spark: SparkSession, prefix: str, suffix: str = "json")
     from pyspark.sql import functions as F
     from tierline.functions.naming import dataset_from_path
     empty = spark.createDataFrame([], "path string, dataset string, payload string")
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(prefix)
-    if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+    if not exists(spark, prefix):
         return empty
     docs = (spark.read.text(prefix, wholetext=True, recursiveFileLookup=True,
                             pathGlobFilter=f"*{suffix}")
