@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import canonical
 from tierline.plans.objects import object_key_validation
 from tierline.plans.vehicles import apply_to_store, distinct_lookups, failures, parse_lookups
-from tierline.streaming.landing_monitor import read_monitor, start_monitor
+from tierline.streaming.landing_monitor import landing_monitor_stream, read_monitor, start_monitor
 from tierline.streaming.object_events import read_verdicts, start_validation
 from tierline.streaming.vehicle_store import current_store, read_failures, start_store_stream
 
@@ -137,3 +137,14 @@ def test_monitor_corrects_earlier_days_and_survives_restarts(spark, scratch):
             start_monitor(spark, source, sink, checkpoint).awaitTermination()
             found = {(r.bucket, r.day.day): (r.created, r.accepted, r.rejected, r.accepted_bytes, r.late) for r in read_monitor(spark, sink).collect()}
             assert found == figures
+
+
+def table_in_parts(spark, root, name, scratch) -> str:
+    """A folder that holds the table ``name`` as a folder of three part files."""
+    spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/parts/{name}.parquet")
+    return f"{scratch}/parts"
+
+
+def test_monitor_reads_a_table_of_several_files(spark, odd, scratch):
+    parts = table_in_parts(spark, odd, "object_events", scratch)
+    assert canonical(landing_monitor_stream(spark, parts).collect()) == canonical(landing_monitor_stream(spark, odd).collect())

@@ -18,6 +18,7 @@ from tierline.operators.validation import KeyRules, combined_valid
 from tierline.plans.objects import CREATED
 from tierline.session import new_work_dir
 from tierline.sources.sinks import write_table
+from tierline.sources.tables import stream_files
 
 COUNTS = ("created", "accepted", "rejected", "accepted_bytes", "late")
 DELIVERY = ("ingested_at", "event_time", "bucket", "key", "size")
@@ -85,5 +86,6 @@ def read_monitor(spark: SparkSession, sink: str) -> DataFrame:
 def landing_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the monitor over the recorded events and return its figures."""
     work = new_work_dir(spark, "landing-monitor")
-    start_monitor(spark, root, f"{work}/monitor", f"{work}/checkpoint", glob="object_events.parquet").awaitTermination()
+    source, glob = stream_files(spark, root, "object_events")
+    start_monitor(spark, source, f"{work}/monitor", f"{work}/checkpoint", glob=glob).awaitTermination()
     return read_monitor(spark, f"{work}/monitor")
