@@ -11,7 +11,7 @@ from tests.compare import canonical
 from tierline.plans.objects import object_key_validation
 from tierline.plans.vehicles import apply_to_store, distinct_lookups, failures, parse_lookups
 from tierline.streaming.landing_monitor import landing_monitor_stream, read_monitor, start_monitor
-from tierline.streaming.object_events import read_verdicts, start_validation
+from tierline.streaming.object_events import object_key_validation_stream, read_verdicts, start_validation
 from tierline.streaming.vehicle_store import current_store, read_failures, start_store_stream
 
 
@@ -148,3 +148,8 @@ def table_in_parts(spark, root, name, scratch) -> str:
 def test_monitor_reads_a_table_of_several_files(spark, odd, scratch):
     parts = table_in_parts(spark, odd, "object_events", scratch)
     assert canonical(landing_monitor_stream(spark, parts).collect()) == canonical(landing_monitor_stream(spark, odd).collect())
+
+
+def test_validation_stream_reads_a_table_of_several_files(spark, odd, scratch):
+    parts = table_in_parts(spark, odd, "object_events", scratch)
+    assert canonical(object_key_validation_stream(spark, parts).collect()) == canonical(object_key_validation(spark, odd).collect())
