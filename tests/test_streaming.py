@@ -12,7 +12,7 @@ from tierline.plans.objects import object_key_validation
 from tierline.plans.vehicles import apply_to_store, distinct_lookups, failures, parse_lookups
 from tierline.streaming.landing_monitor import landing_monitor_stream, read_monitor, start_monitor
 from tierline.streaming.object_events import object_key_validation_stream, read_verdicts, start_validation
-from tierline.streaming.vehicle_store import current_store, read_failures, start_store_stream
+from tierline.streaming.vehicle_store import current_store, read_failures, start_store_stream, vehicle_store_stream
 
 
 def write_slices(df, order_col: str, slices: int, folder: str, start: int = 0) -> list[str]:
@@ -153,3 +153,9 @@ def test_monitor_reads_a_table_of_several_files(spark, odd, scratch):
 def test_validation_stream_reads_a_table_of_several_files(spark, odd, scratch):
     parts = table_in_parts(spark, odd, "object_events", scratch)
     assert canonical(object_key_validation_stream(spark, parts).collect()) == canonical(object_key_validation(spark, odd).collect())
+
+
+def test_vehicle_store_stream_reads_a_table_of_several_files(spark, odd, scratch):
+    parts = table_in_parts(spark, odd, "vehicle_lookups", scratch)
+    batch = apply_to_store(parse_lookups(spark.read.parquet(f"{odd}/vehicle_lookups.parquet")))
+    assert canonical(vehicle_store_stream(spark, parts).select(*batch.columns).collect()) == canonical(batch.collect())

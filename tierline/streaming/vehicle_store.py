@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierline.plans.vehicles import apply_to_store, distinct_lookups, failures, keyed_vehicles, parse_lookups
 from tierline.session import new_work_dir
 from tierline.sources.sinks import write_table
-from tierline.sources.tables import table_path
+from tierline.sources.tables import stream_files, table_path
 
 
 def current_store(spark: SparkSession, store: str) -> DataFrame | None:
@@ -63,8 +63,8 @@ def start_store_stream(spark: SparkSession, source: str, store: str, failures_pa
 def vehicle_store_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the store stream over the recorded lookups and return the current store."""
     work = new_work_dir(spark, "vehicle-store")
-    query = start_store_stream(spark, root, f"{work}/store", f"{work}/failures",
-                               f"{work}/checkpoint", glob="vehicle_lookups.parquet")
+    source, glob = stream_files(spark, root, "vehicle_lookups")
+    query = start_store_stream(spark, source, f"{work}/store", f"{work}/failures", f"{work}/checkpoint", glob=glob)
     query.awaitTermination()
     nothing = spark.read.parquet(table_path(root, "vehicle_lookups")).where("false")
     return keyed_vehicles(spark, f"{work}/store").read(otherwise=apply_to_store(parse_lookups(nothing)))
