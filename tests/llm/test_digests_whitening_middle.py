@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierline.llm import bucket_digest, fill_in_middle, queries, row_order, whitening
-from tierline.llm.prefilter import likely_in
+from tierline.operators.prefilter import likely_in
 
 ODD_TEXTS = [None, "", "a", " \n\t", "é€😀" * 5, "holds <S> already", "ends with <", "P>", "<", "one\ntwo\n\nthree ",
              "word " * 30_000, "same text", "same text"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tierline.plans.readership import top_posts_by_month, views_by_category
+from tierline.plans.readership import recovered_views, top_posts_by_month, views_by_category
 
 
 def test_months_rank_posts_with_ties_and_the_month_before(spark):
@@ -27,3 +27,15 @@ def test_categories_include_those_below_and_loops_are_equal(spark):
     views = spark.createDataFrame([(100, 2), (100, 2), (101, None), (102, 7), (103, 50), (None, 9)], "id long, count long")
     rows = {tuple(r) for r in views_by_category(taxonomy, terms, links, views).collect()}
     assert rows == {(1, "a & b", 2, 4, 4), (2, None, 2, 0, 4), (3, None, 2, 4, 4), (4, None, 1, 7, 7), (5, None, 1, 0, 7), (6, None, 0, 0, 0)}
+
+
+def test_only_lost_views_are_joined_to_their_posts(spark):
+    # 2,000 views of one post; of the others, page 1 was lost without an id, page 2 with an unknown one, and page 3 has two owners.
+    rows = ([(n, "/A/", "d", 1, 1) for n in range(2000)] + [(3000, "/a?x", "d", 1, None), (3001, "/b", "d", 2, 99), (3002, "/b/", "d", 2, 2),
+            (3003, "/c", "d", 1, None), (3004, "/c", "d", 1, 1), (3005, "/c", "d", 1, 2), (3006, None, "d", 1, None), (3007, "/", "d", 1, None),
+            (3008, "/a", "d", 1, None), (3008, "/a", "d", 1, None)])
+    statistics = spark.createDataFrame(rows, "page_id long, uri string, date string, count long, id long")
+    found = recovered_views(statistics, spark.createDataFrame([(1,), (2,), (2,), (None,)], "ID long"))
+    assert sorted((r.page_id, r.old_id, r.post_ID) for r in found.collect()) == [(3000, None, 1), (3001, 99, 2), (3008, None, 1), (3008, None, 1)]
+    joined = [path for path in found.inputFiles() if "lost-views" in path]
+    assert joined and spark.read.parquet(*joined).count() < 100

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tierline.functions.text import unescape_amp
 from tierline.operators.columns import starts_with
+from tierline.operators.joins import salted_join
+from tierline.operators.prefilter import likely_in
 from tierline.plans.gold import daily_views
 from tierline.plans.silver import clean_dataset
 from tierline.plans.wordpress import GOLD_POST_TYPE_PREFIX
@@ -102,16 +104,22 @@ def address(uri: Column) -> Column:
 def recovered_views(statistics: DataFrame, posts: DataFrame) -> DataFrame:
     """Page-view rows with a missing or unknown post id whose address belongs to a single post.
 
-    Addresses are settled on distinct pairs of address and id, so a page with very many
-    views is one row there.
+    What a view is missing is settled on distinct pairs of address and id, so a page with very many
+    views is one row there. Only views of the pairs that were given a post are then joined.
     """
     ids = posts.select(F.col("ID").alias("known")).where("known is not null").distinct()
-    views = statistics.select("page_id", "uri", "date", "count", "id", address(F.col("uri")).alias("path"))
-    pairs = views.where("path <> '' and id is not null").select("path", "id").distinct().join(ids, F.col("id") == F.col("known"), "left")
-    owners = (pairs.groupBy("path").agg(F.min("known").alias("post_ID"), F.max("known").alias("last"), F.max(F.col("id") == 0).alias("no_post"))
+    views = (statistics.select("page_id", "uri", "date", "count", "id", address(F.col("uri")).alias("path")).where("path <> ''")
+             .withColumn("pair", F.xxhash64("path", "id")))
+    pairs = stored(views.select("pair", "path", "id").distinct(), "viewed-pages")
+    named = stored(pairs.where("id is not null").join(ids, F.col("id") == F.col("known"), "left"), "named-pages")
+    owners = (named.groupBy("path").agg(F.min("known").alias("post_ID"), F.max("known").alias("last"), F.max(F.col("id") == 0).alias("no_post"))
               .where("post_ID = last and not no_post").select("path", "post_ID"))
-    lost = views.where("id is null or id <> 0").join(ids, F.col("id") == F.col("known"), "left_anti")
-    return lost.join(owners, "path").select("page_id", "uri", "date", "count", F.col("id").alias("old_id"), "post_ID")
+    lost = named.where("known is null and id <> 0").drop("known").unionByName(pairs.where("id is null"))
+    found = stored(lost.join(owners, "path").select(F.col("pair").alias("found"), F.col("path").alias("found_path"), F.col("id").alias("found_id"), "post_ID"),
+                   "recovered-pages")
+    rows = stored(likely_in(views, "pair", found.select("found").distinct()), "lost-views")
+    return (salted_join(rows, found, "pair", "found").where("path = found_path and id <=> found_id")
+            .select("page_id", "uri", "date", "count", F.col("id").alias("old_id"), "post_ID"))
 
 
 def recovered_page_views(spark: SparkSession, root: str) -> DataFrame:
