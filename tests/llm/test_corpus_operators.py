@@ -191,6 +191,12 @@ def test_context_makes_words_more_probable(spark):
     assert by_id[1] > max(np.log(0.25) + 0.5, by_id[2])
 
 
+def test_the_network_learns_from_every_word(spark):
+    table = spark.createDataFrame([(1, " ".join("one two three four" for _ in range(600)))], "doc_id long, text string")
+    model = masked_lm.fit_masked_model(table, rate=0.02, batch=32, bits=10)
+    assert masked_lm.score_texts(table, model).first().per_word > np.log(0.25) + 0.5
+
+
 def test_main_text_leaves_extras_out():
     page = """<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies</div>
       <article><h1>A &amp; B</h1><p>This is the story of a man who went to the sea and was never seen again by the people.</p>
