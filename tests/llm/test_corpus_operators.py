@@ -125,6 +125,42 @@ def test_alike_lines_are_linked_in_crowded_blocks_and_at_any_length(spark):
     assert {r.doc_id for r in line_dedup.drop_repeated_lines(table).where("text <> ''").collect()} == {0, 50, 100}
 
 
+def word_edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, word in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, other in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (word != other))
+    return row[-1]
+
+
+def test_all_lines_alike_in_words_are_linked(spark, monkeypatch):
+    # Made-up lines of 5 to 60 words, with as many edits as are allowed spread over the line, and a passage that many share.
+    rng = random.Random(33)
+    word = lambda: f"{rng.getrandbits(32):08x}"
+    passage, lines = [word() for _ in range(12)], []
+    for size in [*range(5, 31), 44, 60]:
+        line = [word() for _ in range(size)]
+        lines.append(line)
+        for kind in range(3):
+            edited, edits = list(line), size // 5
+            for at in sorted(range(edits), reverse=True):
+                place = at * 5 + rng.randrange(5)
+                edited[place:place + 1] = [[word()], [], [word()]][kind]
+            lines.append(edited)
+    lines += [[*passage, *(word() for _ in range(rng.randrange(2, 9)))] for _ in range(40)]
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            most = max(len(a), len(b)) // 5
+            if min(len(a), len(b)) >= 5 and abs(len(a) - len(b)) <= most and word_edits(a, b) <= most:
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    table = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    monkeypatch.setattr(line_dedup, "CROWDED", 2)
+    kept = {r.doc_id for r in line_dedup.drop_repeated_lines(table).where("text <> ''").collect()}
+    assert kept == set(group)
+
+
 def test_an_item_that_repeats_a_phrase_is_found(spark):
     item = " ".join(["one two three four five six seven eight nine ten"] * 10)
     documents = spark.createDataFrame([(1, f"before it {item} after it"), (2, item[:200])], "doc_id long, text string")
