@@ -148,7 +148,8 @@ def test_all_lines_alike_in_words_are_linked(spark, monkeypatch):
                 place = at * 5 + rng.randrange(5)
                 edited[place:place + 1] = [[word()], [], [word()]][kind]
             lines.append(edited)
-    lines += [[*passage, *(word() for _ in range(rng.randrange(2, 9)))] for _ in range(40)]
+    # Longer words, so that lines unlike in words are unlike in characters too.
+    lines += [[*passage, *(f"{rng.getrandbits(56):014x}" for _ in range(rng.randrange(2, 9)))] for _ in range(40)]
     group = list(range(len(lines)))
     for i, a in enumerate(lines):
         for j, b in enumerate(lines[:i]):
